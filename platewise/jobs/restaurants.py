@@ -85,3 +85,61 @@ def label_time_slices(spark: SparkSession, data_dir: str) -> DataFrame:
         "slice", slice_file_label("slice", "_n", "my_file", "json").alias("label")
     )
 
+
+
+# Reference SQL (DuckDB, over the tables as views under their names) for the
+# jobs above; tests compare each job with its statement.
+
+SCAN_RESTAURANTS_SQL = "SELECT restaurant_id, name, borough, cuisine, grades FROM restaurants"
+
+UNNEST_GRADES_SQL = (
+    "SELECT restaurant_id, name, borough, cuisine, g.date AS grade_date, g.grade, g.score "
+    "FROM (SELECT *, unnest(grades) AS g FROM restaurants)"
+)
+
+FILTER_GRADES_SQL = f"SELECT * FROM ({UNNEST_GRADES_SQL}) WHERE grade IN ('A', 'B')"
+
+PROJECT_REVIEWS_SQL = (
+    "SELECT restaurant_id, name, borough, cuisine, grade_date AS date, grade AS evaluation, "
+    f"score AS points FROM ({FILTER_GRADES_SQL})"
+)
+
+EPOCH_SECONDS_SQL = (
+    "SELECT restaurant_id, grade_date, floor(epoch(grade_date))::BIGINT AS seconds "
+    f"FROM ({UNNEST_GRADES_SQL})"
+)
+
+LABEL_EVALUATION_SQL = (
+    "SELECT restaurant_id, grade, CASE WHEN grade = 'A' THEN 'Positive' ELSE 'Negative' END "
+    f"AS evaluation FROM ({UNNEST_GRADES_SQL})"
+)
+
+_PREPARED = (
+    "SELECT g.restaurant_id, g.name, g.borough, g.cuisine, "
+    "floor(epoch(g.grade_date))::BIGINT AS date, "
+    "CASE WHEN g.grade = 'A' THEN 'Positive' ELSE 'Negative' END AS evaluation, "
+    "g.score AS points, s.slice AS step, "
+    "'my_file_' || lpad(s.slice::VARCHAR, length(s.n::VARCHAR)::INTEGER, '0') || '.json' AS file_label "
+    f"FROM ({FILTER_GRADES_SQL}) g JOIN ("
+    "SELECT (row_number() OVER (ORDER BY epoch_seconds) - 1)::BIGINT AS slice, epoch_seconds AS lo, "
+    "lead(epoch_seconds) OVER (ORDER BY epoch_seconds) AS hi, COUNT(*) OVER () - 1 AS n "
+    "FROM slice_bounds) s "
+    "ON floor(epoch(g.grade_date)) >= s.lo AND floor(epoch(g.grade_date)) < s.hi"
+)
+
+PREPARE_REVIEWS_SQL = (
+    "SELECT *, row_number() OVER (ORDER BY date NULLS FIRST, restaurant_id NULLS FIRST, "
+    "name NULLS FIRST, borough NULLS FIRST, cuisine NULLS FIRST, evaluation NULLS FIRST, "
+    f"points NULLS FIRST)::BIGINT AS pos FROM ({_PREPARED})"
+)
+
+SLICE_REVIEW_COUNTS_SQL = (
+    "SELECT step, evaluation, COUNT(*)::BIGINT AS reviews, SUM(points)::BIGINT AS points "
+    f"FROM ({_PREPARED}) GROUP BY step, evaluation"
+)
+
+LABEL_TIME_SLICES_SQL = (
+    "SELECT range::BIGINT AS slice, 'my_file_' || lpad(range::VARCHAR, "
+    "length(((SELECT COUNT(*) FROM slice_bounds) - 1)::VARCHAR)::INTEGER, '0') || '.json' AS label "
+    "FROM range(0, (SELECT COUNT(*) FROM slice_bounds) - 1)"
+)

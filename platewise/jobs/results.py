@@ -38,3 +38,38 @@ def consolidate_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return consolidate.consolidate_results(
         _outputs(spark, data_dir), f"{folder}/merged"
     )
+
+
+# Reference SQL (DuckDB, over the tables as views under their names) for the
+# jobs above; tests compare each job with its statement.
+
+_PIECES = (
+    "SELECT batch_dir, file_name, string_split(content, chr(10)) AS pieces FROM batch_outputs "
+    "WHERE starts_with(file_name, 'part-')"
+)
+
+_FILE_LINES = (
+    "SELECT batch_dir, file_name, p.i, p.pieces[p.i] AS line FROM ("
+    "SELECT batch_dir, file_name, pieces, unnest(range(1, len(pieces) + 1)) AS i, "
+    "len(pieces) - CASE WHEN pieces[len(pieces)] = '' THEN 1 ELSE 0 END AS n "
+    f"FROM ({_PIECES})) p WHERE p.i <= p.n"
+)
+
+COMPACT_RESULTS_SQL = (
+    "SELECT batch_dir, row_number() OVER (PARTITION BY batch_dir ORDER BY file_name, i)::BIGINT "
+    f"AS line_no, line FROM ({_FILE_LINES})"
+)
+
+DROP_EMPTY_BATCHES_SQL = (
+    f"SELECT batch_dir, COUNT(*)::BIGINT AS lines FROM ({_FILE_LINES}) GROUP BY batch_dir"
+)
+
+NUMBER_TIME_STEPS_SQL = (
+    "SELECT batch_dir, row_number() OVER (ORDER BY TRY_CAST(substr(batch_dir, 2) AS BIGINT), "
+    f"batch_dir)::BIGINT AS time_step FROM ({DROP_EMPTY_BATCHES_SQL})"
+)
+
+CONSOLIDATE_RESULTS_SQL = (
+    "SELECT n.time_step, c.batch_dir, c.line_no, c.line "
+    f"FROM ({COMPACT_RESULTS_SQL}) c JOIN ({NUMBER_TIME_STEPS_SQL}) n USING (batch_dir)"
+)

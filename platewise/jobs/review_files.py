@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from platewise.jobs import reviews as reviews_sql
 from platewise.jobs import table_path
 from platewise.plans import batch
 from platewise.sinks.writers import replace_table
@@ -44,3 +45,55 @@ def rank_cuisines_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
         _lines(spark, data_dir), f"{folder}/ranking", f"{folder}/quarantine"
     )
     return run.ranking
+
+
+# Reference SQL (DuckDB, over the tables as views under their names) for the
+# jobs above; tests compare each job with its statement.
+
+# Each line with ``j``, its JSON value when the line parses, else null.
+_LINES = (
+    "SELECT *, CASE WHEN json_valid(value) THEN value::JSON END AS j FROM review_lines"
+)
+_OBJECT = "coalesce(json_type(j) = 'OBJECT', false)"
+_INTEGER = "coalesce(json_type(j, '$.{c}') IN ('BIGINT', 'UBIGINT'), false)"
+
+PARSE_REVIEW_JSON_SQL = (
+    f"SELECT file_name, line_no, {_OBJECT} AS ok, "
+    + ", ".join(
+        f"CASE WHEN {_OBJECT} THEN j ->> '{c}' END AS {c}"
+        for c in ("restaurant_id", "name", "borough", "cuisine")
+    )
+    + ", "
+    + f"CASE WHEN {_OBJECT} AND {_INTEGER.format(c='date')} "
+    "THEN TRY_CAST(j ->> 'date' AS BIGINT) END AS date, "
+    + f"CASE WHEN {_OBJECT} THEN j ->> 'evaluation' END AS evaluation, "
+    + f"CASE WHEN {_OBJECT} AND {_INTEGER.format(c='points')} "
+    f"THEN TRY_CAST(j ->> 'points' AS BIGINT) END AS points FROM ({_LINES})"
+)
+
+_CLASSIFIED = (
+    f"SELECT *, CASE WHEN NOT {_OBJECT} THEN 'malformed' "
+    "WHEN coalesce(json_type(j, '$.points'), 'NULL') = 'NULL' THEN 'points_missing' "
+    f"WHEN {_INTEGER.format(c='points')} AND TRY_CAST(j ->> 'points' AS BIGINT) IS NOT NULL "
+    "THEN NULL ELSE 'points_not_integer' END AS reason "
+    f"FROM ({_LINES}) WHERE ends_with(file_name, '.json') "
+    "AND NOT regexp_full_match(value, '\\s*')"
+)
+
+SCAN_REVIEWS_SQL = (
+    "SELECT p.restaurant_id, p.name, p.borough, p.cuisine, p.date, p.evaluation, p.points, "
+    f"p.file_name, p.line_no FROM ({_CLASSIFIED}) c JOIN ({PARSE_REVIEW_JSON_SQL}) p "
+    "USING (file_name, line_no) WHERE c.reason IS NULL"
+)
+
+INVALID_REVIEW_LINES_SQL = (
+    f"SELECT file_name, line_no, value, reason FROM ({_CLASSIFIED}) WHERE reason IS NOT NULL"
+)
+
+# Valid reviews of the files with the step their file name carries.
+FILE_REVIEWS_SQL = (
+    "SELECT *, TRY_CAST(regexp_extract(file_name, '(\\d{2})\\.json$', 1) AS BIGINT) AS step "
+    f"FROM ({SCAN_REVIEWS_SQL})"
+)
+
+RANK_CUISINES_FROM_FILES_SQL = reviews_sql.ranked_sql(FILE_REVIEWS_SQL, (), strict=True)

@@ -237,3 +237,200 @@ def write_time_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare.write_time_slices(
         _reviews(spark, data_dir), _bounds(spark, data_dir), f"{folder}/slices"
     )
+
+
+# Reference SQL (DuckDB, over the tables as views under their names) for the
+# jobs above; tests compare each job with its statement.
+
+VALID_REVIEWS_SQL = "SELECT * FROM reviews WHERE points IS NOT NULL"
+
+_STATS = (
+    "SELECT {keys} cuisine, COUNT(*)::BIGINT AS review_count, "
+    "(COUNT(*) FILTER (WHERE evaluation = 'Negative'))::BIGINT AS negative_count, "
+    "SUM(CASE WHEN evaluation = 'Negative' THEN -points ELSE points END)::BIGINT AS net_points "
+    "FROM ({valid}) v GROUP BY {keys} cuisine"
+)
+
+CUISINE_STATS_SQL = _STATS.format(keys="", valid=VALID_REVIEWS_SQL)
+CUISINE_STATS_PER_STEP_SQL = _STATS.format(keys="step,", valid=VALID_REVIEWS_SQL)
+
+PROJECT_MEASURES_SQL = "SELECT cuisine, evaluation, points FROM reviews"
+
+SIGNED_POINTS_SQL = (
+    "SELECT cuisine, evaluation, points, "
+    "CASE WHEN evaluation = 'Negative' THEN -points ELSE points END AS signed FROM reviews"
+)
+
+COUNT_CUISINES_SQL = f"SELECT COUNT(*)::BIGINT AS cuisine_count FROM ({CUISINE_STATS_SQL}) s"
+
+TOTAL_REVIEWS_SQL = "SELECT COUNT(points)::BIGINT AS total_reviews FROM reviews"
+
+MEAN_REVIEWS_SQL = (
+    f"SELECT (SUM(review_count) / COUNT(*))::DOUBLE AS mean_reviews FROM ({CUISINE_STATS_SQL}) s"
+)
+
+NEGATIVE_PCT_SQL = (
+    "SELECT cuisine, review_count, negative_count, "
+    f"negative_count / review_count * 100 AS negative_pct FROM ({CUISINE_STATS_SQL}) s"
+)
+
+AVG_POINTS_SQL = (
+    "SELECT cuisine, review_count, net_points, net_points / review_count AS avg_points "
+    f"FROM ({CUISINE_STATS_SQL}) s"
+)
+
+# Stats of one scope with avg_points and the scope's mean count.
+_METRICS = (
+    "SELECT *, net_points / review_count AS avg_points, "
+    "(SUM(review_count) OVER (PARTITION BY {part}) / COUNT(*) OVER (PARTITION BY {part}))::DOUBLE "
+    "AS mean_reviews FROM ({stats}) s"
+)
+_METRICS_ALL = _METRICS.format(part="NULL", stats=CUISINE_STATS_SQL)
+_METRICS_STEP = _METRICS.format(part="step", stats=CUISINE_STATS_PER_STEP_SQL)
+
+FILTER_ENOUGH_REVIEWS_SQL = (
+    "SELECT cuisine, review_count, negative_count, net_points "
+    f"FROM ({_METRICS_ALL}) m WHERE review_count >= mean_reviews"
+)
+
+FILTER_NEGATIVE_STRICT_SQL = (
+    f"SELECT * FROM ({CUISINE_STATS_SQL}) s WHERE negative_count / review_count * 100 < 10"
+)
+
+FILTER_NEGATIVE_INCLUSIVE_SQL = (
+    "SELECT cuisine, review_count, negative_count, net_points "
+    f"FROM ({_METRICS_ALL}) m "
+    "WHERE review_count >= mean_reviews AND negative_count / review_count * 100 <= 10"
+)
+
+_RANKED = (
+    "SELECT {keys} cuisine, review_count, negative_count, net_points, avg_points, "
+    "row_number() OVER (PARTITION BY {part} ORDER BY avg_points DESC, cuisine ASC NULLS FIRST) AS rank "
+    "FROM ({metrics}) m WHERE {where}"
+)
+
+SORT_RANKING_SQL = _RANKED.format(keys="", part="NULL", metrics=_METRICS_ALL, where="TRUE")
+
+RANK_CUISINES_SQL = _RANKED.format(
+    keys="",
+    part="NULL",
+    metrics=_METRICS_ALL,
+    where="review_count >= mean_reviews AND negative_count / review_count * 100 < 10",
+)
+
+RANK_CUISINES_INCLUSIVE_SQL = _RANKED.format(
+    keys="",
+    part="NULL",
+    metrics=_METRICS_ALL,
+    where="review_count >= mean_reviews AND negative_count / review_count * 100 <= 10",
+)
+
+JOIN_TOTALS_SQL = (
+    "SELECT step, COUNT(*)::BIGINT AS cuisine_count, SUM(review_count)::BIGINT AS total_reviews "
+    f"FROM ({CUISINE_STATS_PER_STEP_SQL}) s GROUP BY step"
+)
+
+ATTACH_TOTALS_SQL = (
+    "SELECT s.*, t.cuisine_count, t.total_reviews "
+    f"FROM ({CUISINE_STATS_PER_STEP_SQL}) s JOIN ({JOIN_TOTALS_SQL}) t USING (step)"
+)
+
+SORT_EACH_BATCH_SQL = _RANKED.format(keys="step,", part="step", metrics=_METRICS_STEP, where="TRUE")
+
+DERIVE_METRICS_SQL = _METRICS_STEP
+
+PROJECT_RANKING_SQL = (
+    "SELECT step, cuisine, review_count, negative_count, net_points, avg_points "
+    f"FROM ({_METRICS_STEP}) m "
+    "WHERE review_count >= mean_reviews AND negative_count / review_count * 100 <= 10"
+)
+
+# Per-step ranking with the stream rule (also the streaming per-batch job).
+RANK_PER_STEP_SQL = _RANKED.format(
+    keys="step,",
+    part="step",
+    metrics=_METRICS_STEP,
+    where="review_count >= mean_reviews AND negative_count / review_count * 100 <= 10",
+)
+
+
+def window_stats_sql(length: int, slide: int, last_step: int = 15) -> str:
+    """Cuisine stats per window: each step joined to the windows covering it."""
+    return (
+        "SELECT w.e AS end_step, v.cuisine, COUNT(*)::BIGINT AS review_count, "
+        "(COUNT(*) FILTER (WHERE v.evaluation = 'Negative'))::BIGINT AS negative_count, "
+        "SUM(CASE WHEN v.evaluation = 'Negative' THEN -v.points ELSE v.points END)::BIGINT AS net_points "
+        f"FROM ({VALID_REVIEWS_SQL}) v JOIN (SELECT range AS e FROM range(0, {last_step + 1}) "
+        f"WHERE (range + 1) % {slide} = 0) w "
+        f"ON v.step BETWEEN w.e - {length - 1} AND w.e GROUP BY w.e, v.cuisine"
+    )
+
+
+def rank_windows_sql(length: int, slide: int) -> str:
+    metrics = _METRICS.format(part="end_step", stats=window_stats_sql(length, slide))
+    return _RANKED.format(
+        keys="end_step,",
+        part="end_step",
+        metrics=metrics,
+        where="review_count >= mean_reviews AND negative_count / review_count * 100 <= 10",
+    )
+
+
+WINDOW_TOTALS_SQL = (
+    "SELECT end_step, COUNT(*)::BIGINT AS cuisine_count, SUM(review_count)::BIGINT AS total_reviews "
+    f"FROM ({window_stats_sql(4, 4)}) s GROUP BY end_step"
+)
+
+TRAILING_CUISINE_COUNT_SQL = (
+    "SELECT a.end_step, a.cuisine_count, SUM(b.cuisine_count)::BIGINT AS trailing_count "
+    f"FROM ({WINDOW_TOTALS_SQL}) a JOIN ({WINDOW_TOTALS_SQL}) b "
+    "ON b.end_step > a.end_step - 4 AND b.end_step <= a.end_step "
+    "GROUP BY a.end_step, a.cuisine_count"
+)
+
+FILTER_DATE_RANGE_SQL = (
+    "SELECT * FROM reviews WHERE date >= (SELECT MIN(epoch_seconds) FROM slice_bounds) "
+    "AND date < (SELECT MAX(epoch_seconds) FROM slice_bounds)"
+)
+
+_SLICES = (
+    "SELECT (row_number() OVER (ORDER BY epoch_seconds) - 1)::BIGINT AS slice, "
+    "epoch_seconds AS lo, lead(epoch_seconds) OVER (ORDER BY epoch_seconds) AS hi FROM slice_bounds"
+)
+
+ASSIGN_INTERVALS_SQL = (
+    "SELECT r.restaurant_id, r.date, r.step, s.slice FROM reviews r "
+    f"JOIN ({_SLICES}) s ON r.date >= s.lo AND r.date < s.hi"
+)
+
+SORT_REVIEWS_SQL = (
+    "SELECT row_number() OVER (ORDER BY date NULLS FIRST, restaurant_id NULLS FIRST, "
+    "name NULLS FIRST, borough NULLS FIRST, cuisine NULLS FIRST, evaluation NULLS FIRST, "
+    "points NULLS FIRST, step NULLS FIRST, arrived_at NULLS FIRST)::BIGINT AS pos, "
+    "restaurant_id, date, cuisine, evaluation, points, step FROM reviews"
+)
+
+
+def ranked_sql(valid: str, keys: tuple[str, ...], strict: bool) -> str:
+    """Ranking of the rows of ``valid`` per ``keys`` (the whole input when
+    empty), by the batch rule (``strict``) or the stream rule."""
+    key_list = "".join(f"{k}," for k in keys)
+    part = ", ".join(keys) or "NULL"
+    stats = _STATS.format(keys=key_list, valid=valid)
+    rule = "<" if strict else "<="
+    return _RANKED.format(
+        keys=key_list,
+        part=part,
+        metrics=_METRICS.format(part=part, stats=stats),
+        where=f"review_count >= mean_reviews AND negative_count / review_count * 100 {rule} 10",
+    )
+
+
+def windowed_sql(valid: str, length: int, slide: int, last_step: int = 15) -> str:
+    """Rows of ``valid`` copied into every window (by ``end_step``) that
+    covers their step."""
+    return (
+        f"SELECT w.e AS end_step, v.* FROM ({valid}) v JOIN (SELECT range AS e "
+        f"FROM range(0, {last_step + 1}) WHERE (range + 1) % {slide} = 0) w "
+        f"ON v.step BETWEEN w.e - {length - 1} AND w.e"
+    )

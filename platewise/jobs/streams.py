@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.functions.measures import ranking_tuple_text
+from platewise.jobs import review_files as files_sql
+from platewise.jobs import reviews as reviews_sql
 from platewise.session import run_folder
 from platewise.streaming import pipelines
 from platewise.streaming.jobs import run_until_caught_up
@@ -251,3 +253,41 @@ def rank_cuisines_per_window_from_files(spark: SparkSession, data_dir: str) -> D
         )
     )
     return _read_partitioned(spark, f"{folder}/ranking", ["end_step", *RANKING_COLUMNS])
+
+
+# Reference SQL (DuckDB, over the tables as views under their names) for the
+# jobs above; tests compare each job with its statement.  A stream's final
+# result equals a query grouped by step or by window.
+
+RANK_CUISINES_PER_BATCH_SQL = reviews_sql.RANK_PER_STEP_SQL
+
+PREVIEW_TOP10_SQL = f"SELECT * FROM ({RANK_CUISINES_PER_BATCH_SQL}) WHERE rank <= 10"
+
+RANK_CUISINES_PER_WINDOW_SQL = reviews_sql.ranked_sql(
+    reviews_sql.windowed_sql(reviews_sql.VALID_REVIEWS_SQL, 4, 4), ("end_step",), strict=False
+)
+
+RANK_CUISINES_PER_SLIDING_WINDOW_SQL = reviews_sql.ranked_sql(
+    reviews_sql.windowed_sql(reviews_sql.VALID_REVIEWS_SQL, 4, 2), ("end_step",), strict=False
+)
+
+STREAM_BATCH_STATS_SQL = reviews_sql.CUISINE_STATS_PER_STEP_SQL
+
+STREAM_TUMBLING_STATS_SQL = reviews_sql.window_stats_sql(4, 4)
+
+STREAM_SLIDING_STATS_SQL = reviews_sql.window_stats_sql(4, 2)
+
+STREAM_COUNT_BY_WINDOW_SQL = (
+    "SELECT end_step, COUNT(*)::BIGINT AS rows "
+    f"FROM ({reviews_sql.windowed_sql('SELECT * FROM reviews', 4, 4)}) GROUP BY end_step"
+)
+
+STREAM_REVIEWS_SQL = files_sql.FILE_REVIEWS_SQL
+
+RANK_CUISINES_PER_FILE_BATCH_SQL = reviews_sql.ranked_sql(
+    files_sql.FILE_REVIEWS_SQL, ("step",), strict=False
+)
+
+RANK_CUISINES_PER_WINDOW_FROM_FILES_SQL = reviews_sql.ranked_sql(
+    reviews_sql.windowed_sql(files_sql.FILE_REVIEWS_SQL, 4, 4), ("end_step",), strict=False
+)
