@@ -48,17 +48,30 @@ def invalid_reason(
     ``malformed`` when the line is not one JSON object; otherwise
     ``points_missing`` when points is absent or null; otherwise
     ``points_not_integer`` for a fraction, text or any other non-integer.
+
+    A line whose points parsed as an integer is an object, so the further
+    looks at the text run only for the rare lines that fail.
     """
     v = _col(value)
     points = _col(parsed).getField("points")
     return (
-        F.when(~is_json_object(v), F.lit(MALFORMED))
-        .when(points.isNotNull(), F.lit(None).cast("string"))
+        F.when(points.isNotNull(), F.lit(None).cast("string"))
+        .when(~is_json_object(v), F.lit(MALFORMED))
         .when(F.get_json_object(v, "$.points").isNull(), F.lit(POINTS_MISSING))
         .otherwise(F.lit(POINTS_NOT_INTEGER))
     )
 
 
+def is_review_object(
+    value: str | Column = "value", parsed: str | Column = "review"
+) -> Column:
+    """True when the line is one JSON object; checked on the text only when
+    the parsed points are null."""
+    return F.when(_col(parsed).getField("points").isNotNull(), F.lit(True)).otherwise(
+        is_json_object(value)
+    )
+
+
 def encode_review(*columns: str) -> Column:
     """One JSON object per row with the review fields, nulls written as null."""
     names = list(columns) or REVIEW_COLUMNS

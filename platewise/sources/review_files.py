@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from platewise.functions.json_lines import (
     invalid_reason,
     is_blank,
-    is_json_object,
+    is_review_object,
     parsed_review,
 )
 from platewise.schemas import REVIEW_COLUMNS
@@ -69,10 +69,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Every line with ``ok`` (it is one JSON object) and the seven review
     fields; a field is null when absent or when its JSON value does not fit
     its type, and all are null when the line is not an object."""
-    ok = is_json_object("value")
-    review = parsed_review("value")
-    fields = [F.when(ok, review.getField(c)).alias(c) for c in REVIEW_COLUMNS]
-    return lines.select("file_name", "line_no", ok.alias("ok"), *fields)
+    parsed = lines.select("file_name", "line_no", "value", parsed_review("value").alias("review"))
+    ok = is_review_object("value", "review")
+    fields = [F.when(ok, F.col("review").getField(c)).alias(c) for c in REVIEW_COLUMNS]
+    return parsed.select("file_name", "line_no", ok.alias("ok"), *fields)
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
