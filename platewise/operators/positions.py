@@ -30,9 +30,10 @@ def with_positions(
     when sorted by ``order`` (ascending columns sort nulls first).
 
     Rows that tie on every ``order`` column take adjacent positions in an
-    unspecified order.  The sorted, tagged rows are checkpointed to the
-    shared checkpoint folder, so counting and numbering read the same bytes
-    even if an executor is lost in between.
+    unspecified order.  The result keeps the sorted partitioning: each
+    partition holds a contiguous run of positions, in order.  The sorted,
+    tagged rows are checkpointed to the shared checkpoint folder, so counting
+    and numbering read the same bytes even if an executor is lost in between.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
@@ -54,8 +55,11 @@ def with_positions(
     offsets = counts.withColumn(
         "_pw_offset", F.coalesce(F.sum("_pw_n").over(before), F.lit(0).cast("bigint"))
     )
+    # One row per (partition, group) present in it: bounded by the number of
+    # partitions plus groups, so broadcasting it is safe, and the broadcast
+    # join keeps every sorted partition in place and in order.
     return (
-        tagged.join(offsets, on=keys, how="inner")
+        tagged.join(F.broadcast(offsets), on=keys, how="inner")
         .withColumn(
             name, F.col("_pw_offset") + F.col(_ROW) - F.col("_pw_first") + F.lit(1)
         )

@@ -59,14 +59,14 @@ def prepared_reviews(
 def write_slices(rows: DataFrame, path: str, order: str = "pos") -> None:
     """One JSON Lines folder per step under ``path``, lines in ``order``.
 
-    Range partitioning on (step, order) keeps each task's rows contiguous,
-    so part files of a step read in name order give the lines in order.
-    Null fields are written as null; a step without rows writes nothing.
+    ``rows`` come from :func:`with_positions`, whose partitions are
+    contiguous runs of positions, so each task writes its part of a step in
+    order and the part files of a step, read in name order, give the lines
+    in order without another shuffle.  Null fields are written as null; a
+    step without rows writes nothing.
     """
-    out = (
-        rows.repartitionByRange("step", order)
-        .sortWithinPartitions("step", order)
-        .select("step", encode_review().alias("line"))
+    out = rows.sortWithinPartitions("step", order).select(
+        "step", encode_review().alias("line")
     )
     write_lines(out, path, "line", ["step"])
 
@@ -96,10 +96,6 @@ def write_time_slices(reviews: DataFrame, slice_bounds: DataFrame, path: str) ->
     """Write one JSON Lines output per slice of date, rows in date order, and
     return (step, pos, line)."""
     lines = time_slice_lines(reviews, slice_bounds)
-    out = (
-        lines.repartitionByRange("step", "pos")
-        .sortWithinPartitions("step", "pos")
-        .select("step", "line")
-    )
+    out = lines.sortWithinPartitions("step", "pos").select("step", "line")
     write_lines(out, path, "line", ["step"])
     return lines.select("step", "pos", "line")

@@ -52,7 +52,8 @@ def read_review_folder(spark: SparkSession, folder: str) -> DataFrame:
     blocks = blocks.withColumn(
         "_offset", F.coalesce(F.sum("_n").over(before), F.lit(0).cast("bigint"))
     )
-    return raw.join(blocks, on=["_path", "_block"]).select(
+    # One row per file block: bounded by the number of input splits.
+    return raw.join(F.broadcast(blocks), on=["_path", "_block"]).select(
         "file_name",
         (F.col("_offset") + F.col("_row") - F.col("_first") + F.lit(1)).alias("line_no"),
         "modified_at",
