@@ -9,6 +9,12 @@ a live feed the next slice's rows move time forward; the last slice of a
 bounded feed needs a clock.  The clock here is the table of slice bounds:
 bound ``i + 1`` is the tick that closes slice ``i``.  Ticks carry no review,
 so they move time forward without being counted.
+
+The clock must not run ahead of the data: a tick may land only once every
+file of the slice it closes has landed (as a producer's closing marker
+would).  Rows of a slice that arrive after its tick are late and dropped.
+Within that rule, how files are paced into micro-batches does not change
+any result.
 """
 
 from __future__ import annotations

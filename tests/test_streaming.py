@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from platewise.operators import stats, windows
 from platewise.schemas import REVIEWS, SLICE_BOUNDS
 from platewise.streaming import pipelines
@@ -93,3 +95,28 @@ def test_retried_batch_replaces_its_partition(spark, scratch_dir):
     handler(batch, 7)
     rows = spark.read.parquet(f"{scratch_dir}/out").collect()
     assert sorted((r.step, r.cuisine) for r in rows) == [(3, "a"), (3, "b"), (4, "a")]
+
+
+def test_pacing_files_one_per_batch_gives_the_same_steps(spark, scratch_dir):
+    # The clock must not run ahead of the data: its ticks land only after
+    # the paced backlog has been read, as a feed's closing marker would.
+    feed = [("a", 0), ("b", 0), ("a", 0), ("a", 1), ("c", 1), ("b", 2), ("b", 2), ("a", 2)]
+    for part in (feed[:2], feed[2:3], feed[3:5], feed[5:]):
+        land_reviews(spark, f"{scratch_dir}/in", part)
+    results = []
+    for pace in (None, 1):
+        clock, out, ck = (f"{scratch_dir}/{x}{pace}" for x in ("clock", "out", "ck"))
+        os.makedirs(clock)
+        for ticks in ([], range(4)):
+            land_clock(spark, clock, ticks)
+            run_until_caught_up(
+                pipelines.rank_steps(
+                    stream_reviews(spark, f"{scratch_dir}/in", max_files_per_trigger=pace),
+                    stream_slice_clock(spark, clock),
+                    out,
+                    ck,
+                )
+            )
+        results.append(sorted(tuple(r) for r in spark.read.parquet(out).collect()))
+    assert results[0] == results[1]
+    assert sorted({r[-1] for r in results[0]}) == [0, 1, 2]
