@@ -7,9 +7,28 @@ lang, source, n_chars), ``labels`` (doc_id, quality, toxic), ``benchmark``
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from platewise.llm.contamination import find_contamination
+from platewise.llm.fingerprints import neighbour_fingerprints
+from platewise.llm.licenses import find_licenses
+from platewise.llm.packing import pack_documents
+from platewise.llm.sharding import assign_shards, shard_of
 from platewise.llm.similar_sets import similar_classes
+from platewise.llm.url_filters import Rule, filter_pages
+
+#: Which sites' pages the corpus takes.
+SITE_RULES = (
+    Rule("allow", "com/"),
+    Rule("block", "example.com/en/"),
+    Rule("allow", "www.example.com/en/"),
+    Rule("block", "net/es/"),
+    Rule("block", "net/fr/"),
+)
+SHARDS = 8
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -21,3 +40,61 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     similarity of at least 0.85 between their sets of 4-word shingles."""
     docs = table(spark, data_dir, "documents")
     return similar_classes(docs, shingle_words=4, percent=85)
+
+
+def judge_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's host, path, fitting rule and verdict."""
+    return filter_pages(table(spark, data_dir, "pages"), SITE_RULES)
+
+
+def licensed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices that documents hold, with how much of each is there."""
+    return find_licenses(table(spark, data_dir, "documents"))
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document also stands in benchmark items.
+
+    A document counts as contaminated when passages of 13 words or more that it
+    shares with items make up at least a twentieth of its words.
+    """
+    found = find_contamination(
+        table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), keep=["doc_id"]
+    )
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256"),
+        ((F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))).alias("contaminated"),
+    )
+
+
+def fingerprinted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint beside that of its text after an edit."""
+    return neighbour_fingerprints(table(spark, data_dir, "documents"))
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's shard and its slot there; ``grown_shard`` is where it would
+    be with one more shard."""
+    docs = table(spark, data_dir, "documents").select(
+        "doc_id",
+        (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+    )
+    placed = assign_shards(docs, "doc_id", [1.0] * SHARDS, slot="slot")
+    grown = shard_of(F.col("doc_id"), [1.0] * (SHARDS + 1))
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", grown.alias("grown_shard")
+    )
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents, tokenised and packed into sequences of 2048 tokens.
+
+    The environment variable TOKENIZER_DIR names the folder of the tokenizer.
+    """
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return pack_documents(table(spark, data_dir, "documents"), tokenizer)
