@@ -16,9 +16,13 @@ from platewise.llm.contamination import find_contamination
 from platewise.llm.fingerprints import neighbour_fingerprints
 from platewise.llm.licenses import find_licenses
 from platewise.llm.packing import pack_documents
+from platewise.llm.quality import fit_quality, score_quality
 from platewise.llm.sharding import assign_shards, shard_of
 from platewise.llm.similar_sets import similar_classes
+from platewise.llm.toxicity import fit_toxicity, score_toxicity
 from platewise.llm.url_filters import Rule, filter_pages
+from platewise.llm.warc import capture_index, write_archives
+from platewise.session import run_folder
 
 #: Which sites' pages the corpus takes.
 SITE_RULES = (
@@ -52,6 +56,34 @@ def licensed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_licenses(table(spark, data_dir, "documents"))
 
 
+def rated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality from 0 to 1, and whether it is good enough to keep."""
+    docs = table(spark, data_dir, "documents")
+    rated = score_quality(docs, fit_quality(docs), keep=["doc_id"])
+    return rated.withColumn("good", F.col("quality") >= 0.5)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to WARC archives and list the captures found there."""
+    archives = run_folder(spark, "archives")
+    write_archives(table(spark, data_dir, "pages"), archives)
+    return capture_index(spark, archives).select(
+        F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "timestamp"
+    )
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity.  A fifth of the documents, by a checksum of their
+    ids, is held out: their labels are not learned from."""
+    docs = table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = fit_toxicity(docs, table(spark, data_dir, "labels").where(~held_out))
+    score = F.col("toxicity")
+    return score_toxicity(docs, model, keep=["doc_id"]).select(
+        "doc_id", held_out.alias("held_out"), score.alias("score"), (score >= 0.5).cast("int").alias("predicted")
+    )
+
+
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document also stands in benchmark items.
 

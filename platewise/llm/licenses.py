@@ -50,15 +50,20 @@ def _shingles(text: Column) -> Column:
     return F.transform(F.array(words), run)[0]
 
 
-def anchors(notice: str) -> set[str]:
-    """Long words of a notice, so chosen that each of its shingles has one: a text
-    without any of them shares no shingle with it."""
+def anchors(notice: str, percent: int) -> set[str]:
+    """Words of which a text must hold one to match a notice: together they stand
+    in more of its shingles than a match may lack."""
     words = re.findall(r"[^\W_]+", notice.lower())
+    runs = [set(words[i : i + SHINGLE]) for i in range(len(words) - SHINGLE + 1)]
+    spare = (100 - percent) * len(runs)
     found: set[str] = set()
-    for i in range(len(words) - SHINGLE + 1):
-        run = words[i : i + SHINGLE]
-        if not found.intersection(run):
-            found.add(max(run, key=len))
+    held = 0
+    while runs and held * 100 <= spare:
+        gain = {word: sum(word in run and found.isdisjoint(run) for run in runs) for word in words}
+        enough = [word for word in words if (held + gain[word]) * 100 > spare]
+        word = max(enough, key=lambda x: (len(x), x)) if enough else max(words, key=lambda x: (gain[x], len(x), x))
+        found.add(word)
+        held += gain[word]
     return found
 
 
@@ -93,7 +98,8 @@ def find_licenses(
     overlapping windows and then counts twice.
     """
     templates = _templates(docs.sparkSession, notices)
-    words = sorted(set().union(*(anchors(notice) for _, notice in notices)))
+    words = set().union(*(anchors(notice, percent) for _, notice in notices))
+    words = sorted(x for x in words if not any(y in x for y in words - {x}))
     # Outer explodes of one-element arrays keep the optimizer from working out a
     # column again for each of its uses.
     lowered = docs.select(F.col(key), F.explode_outer(F.array(F.lower(F.col(text)))).alias("lower"))

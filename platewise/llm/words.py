@@ -115,6 +115,19 @@ def split_words(texts: pa.Array, kinds: np.ndarray, with_ends: bool = False) ->
     return Words(mix(hashes), first, starts, ends, data)
 
 
+def prefix_hashes(words: Words, kinds: np.ndarray, which: np.ndarray, sizes: tuple[int, ...]) -> list[np.ndarray]:
+    """For some of the words, the hashes of their first bytes: for each size what
+    ``split_words`` gives a word of these bytes alone.  Needs the words' ends."""
+    if not len(which):
+        return [np.zeros(0, np.uint64) for _ in sizes]
+    values = mix(np.arange(1, 257, dtype=np.uint64))[LOWER]
+    values[kinds == 0] = 0
+    up, down = _power_tables(len(words.data))
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(values[words.data] * up[: len(words.data)])))
+    start, end = words.starts[which], words.ends[which]
+    return [mix((sums[np.minimum(start + k, end)] - sums[start]) * down[start]) for k in sizes]
+
+
 def blocks(batch: pa.RecordBatch, *columns: str) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows with about ``BLOCK_BYTES`` of text each, so
     that working memory follows the longest text and not the batch."""
