@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from platewise.llm.annotate import annotate
 from platewise.llm.words import split_words
 from platewise.operators.positions import with_positions
+from platewise.session import ensure_checkpoint_dir
 
 #: 0 white space, 1 ASCII letters, 2 other ASCII; what may join with either, 3.
 _CHUNKS = np.full(256, 3, np.uint8)
@@ -199,6 +200,9 @@ def pack_documents(
         .select(F.col(key).alias("id"), F.posexplode(F.arrays_zip("lengths", "sums")).alias("piece", "x"))
         .select("id", "piece", F.col("x.lengths").alias("length"), F.col("x.sums").alias("ids_crc32"))
     )
+    # Sorting reads its input twice, once to choose the ranges: keep what was encoded.
+    ensure_checkpoint_dir(spark)
+    pieces = pieces.checkpoint()
     ranked = with_positions(pieces, ["id", "piece", "ids_crc32"], group=["length"], name="rank")
     counts = {r["length"]: r["n"] for r in ranked.groupBy("length").agg(F.count("*").alias("n")).collect()}
     places = spark.sparkContext.broadcast(_places(plan_sequences(counts, capacity), capacity))
