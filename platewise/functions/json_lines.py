@@ -24,14 +24,24 @@ def _col(c: str | Column) -> Column:
 
 
 def parsed_review(value: str | Column = "value") -> Column:
-    """Struct of the seven review fields; a field whose JSON value does not
-    fit its type is null, the others are kept."""
-    return F.from_json(_col(value), REVIEW_FIELDS)
+    """Struct of the seven review fields, or null unless the text is exactly one
+    JSON object; a field whose JSON value does not fit its type is null, the
+    others are kept.
+
+    The text is parsed as the only element of an array with something after it,
+    so that text behind the object, a second object or an unclosed one shows.
+    """
+    framed = F.concat(F.lit('{"r":['), _col(value), F.lit('],"end":1}'))
+    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    whole = F.from_json(framed, f"r array<struct<{_fields()}>>, end int", options)
+    # The one-element array names the parsed text, so that it is parsed only once.
+    return F.transform(
+        F.array(whole), lambda x: F.when((x["end"] == 1) & (F.size(x["r"]) == 1), x["r"][0])
+    )[0]
 
 
-def is_json_object(value: str | Column = "value") -> Column:
-    """True when the text is one complete JSON object."""
-    return F.coalesce(F.json_object_keys(_col(value)).isNotNull(), F.lit(False))
+def _fields() -> str:
+    return ", ".join(f"{f.name}: {f.dataType.simpleString()}" for f in REVIEW_FIELDS.fields)
 
 
 def is_blank(value: str | Column = "value") -> Column:
@@ -49,29 +59,19 @@ def invalid_reason(
     ``points_missing`` when points is absent or null; otherwise
     ``points_not_integer`` for a fraction, text or any other non-integer.
 
-    A line whose points parsed as an integer is an object, so the further
-    looks at the text run only for the rare lines that fail.
+    The second look at the text runs only for the rare objects without integer
+    points.
     """
     v = _col(value)
     points = _col(parsed).getField("points")
     return (
         F.when(points.isNotNull(), F.lit(None).cast("string"))
-        .when(~is_json_object(v), F.lit(MALFORMED))
+        .when(_col(parsed).isNull(), F.lit(MALFORMED))
         .when(F.get_json_object(v, "$.points").isNull(), F.lit(POINTS_MISSING))
         .otherwise(F.lit(POINTS_NOT_INTEGER))
     )
 
 
-def is_review_object(
-    value: str | Column = "value", parsed: str | Column = "review"
-) -> Column:
-    """True when the line is one JSON object; checked on the text only when
-    the parsed points are null."""
-    return F.when(_col(parsed).getField("points").isNotNull(), F.lit(True)).otherwise(
-        is_json_object(value)
-    )
-
-
 def encode_review(*columns: str) -> Column:
     """One JSON object per row with the review fields, nulls written as null."""
     names = list(columns) or REVIEW_COLUMNS

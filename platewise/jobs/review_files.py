@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from platewise.jobs import reviews as reviews_sql
 from platewise.jobs import table_path
@@ -38,6 +39,12 @@ def invalid_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/quarantine")
 
 
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines of each review file are rejected, and why, to watch a feed."""
+    invalid = review_files.invalid_lines(review_files.classify_lines(_lines(spark, data_dir)))
+    return invalid.groupBy("file_name", "reason").agg(F.count("*").alias("lines"))
+
+
 def rank_cuisines_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch ranking over review files: validate, quarantine, rank, write."""
     folder = run_folder(spark, "rank_cuisines_from_files")
@@ -96,4 +103,9 @@ FILE_REVIEWS_SQL = (
     f"FROM ({SCAN_REVIEWS_SQL})"
 )
 
+QUARANTINE_SUMMARY_SQL = (
+    f"SELECT file_name, reason, COUNT(*)::BIGINT AS lines FROM ({INVALID_REVIEW_LINES_SQL}) "
+    "GROUP BY file_name, reason"
+)
+
 RANK_CUISINES_FROM_FILES_SQL = reviews_sql.ranked_sql(FILE_REVIEWS_SQL, (), strict=True)

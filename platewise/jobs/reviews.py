@@ -13,6 +13,7 @@ from platewise.operators.slicing import assign_slices, filter_date_range as in_r
 from platewise.plans import batch, prepare
 from platewise.schemas import REVIEW_COLUMNS, STATS_COLUMNS
 from platewise.session import run_folder
+from platewise.sinks.writers import replace_table
 from platewise.sources.tables import read_reviews, read_slice_bounds
 
 DEFAULT_LENGTH = 4
@@ -124,22 +125,27 @@ def rank_cuisines_inclusive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace a result location with the batch ranking, twice, and return
-    what is there afterwards."""
-    folder = run_folder(spark, "write_ranking")
-    reviews = _reviews(spark, data_dir)
-    for _ in range(2):
-        run = batch.run_ranking(reviews, f"{folder}/ranking", f"{folder}/set_aside")
-    return run.ranking
+    """Replace a result location with the batch ranking and return what is there
+    afterwards."""
+    path = f"{run_folder(spark, 'write_ranking')}/ranking"
+    replace_table(ranking.rank_cuisines(_reviews(spark, data_dir)), path)
+    return spark.read.parquet(path)
+
+
+def rank_cuisines_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batch ranking within each borough, to compare districts; a null borough
+    is one of them."""
+    path = f"{run_folder(spark, 'rank_cuisines_by_borough')}/ranking"
+    per_borough = stats.cuisine_stats(_reviews(spark, data_dir), ["borough"])
+    replace_table(ranking.rank_stats(per_borough, ["borough"], inclusive=False), path)
+    return spark.read.parquet(path)
 
 
 def export_ranking_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch ranking as tuple-text lines, best first."""
     folder = run_folder(spark, "export_ranking_text")
-    run = batch.run_ranking(
-        _reviews(spark, data_dir), f"{folder}/ranking", f"{folder}/set_aside"
-    )
-    return batch.export_ranking_text(run.ranking, f"{folder}/text")
+    replace_table(ranking.rank_cuisines(_reviews(spark, data_dir)), f"{folder}/ranking")
+    return batch.export_ranking_text(spark.read.parquet(f"{folder}/ranking"), f"{folder}/text")
 
 
 def _step_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -434,3 +440,6 @@ def windowed_sql(valid: str, length: int, slide: int, last_step: int = 15) -> st
         f"FROM range(0, {last_step + 1}) WHERE (range + 1) % {slide} = 0) w "
         f"ON v.step BETWEEN w.e - {length - 1} AND w.e"
     )
+
+
+RANK_CUISINES_BY_BOROUGH_SQL = ranked_sql(VALID_REVIEWS_SQL, ("borough",), strict=True)

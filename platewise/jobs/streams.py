@@ -2,120 +2,132 @@
 
 The review table (or the table of review-file lines) is read as a file
 stream and the slice-bound table as the clock that closes the last step.
+The clock starts empty and ticks once, after the whole backlog has been read.
 Each run writes to a fresh run folder (checkpoint and outputs) and returns
 what its sink holds afterwards.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from platewise.functions.measures import ranking_tuple_text
 from platewise.jobs import review_files as files_sql
 from platewise.jobs import reviews as reviews_sql
+from platewise.schemas import SLICE_BOUNDS
 from platewise.session import run_folder
 from platewise.streaming import pipelines
-from platewise.streaming.jobs import run_until_caught_up
+from platewise.streaming.jobs import run_to_end, run_until_caught_up
 from platewise.streaming.sources import (
     stream_review_lines,
     stream_reviews,
-    stream_slice_clock,
 )
 
 
-def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_reviews(spark, data_dir, "reviews.parquet")
+def _reviews(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    folder = f"{data_dir}/reviews.parquet" if files_per_batch else data_dir
+    glob = None if files_per_batch else "reviews.parquet"
+    return stream_reviews(spark, folder, glob, max_files_per_trigger=files_per_batch)
 
 
-def _clock(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_slice_clock(spark, data_dir, "slice_bounds.parquet")
+def _run_to_end(
+    spark: SparkSession, data_dir: str, folder: str, start: Callable[[DataFrame], StreamingQuery]
+) -> None:
+    bounds = spark.read.schema(SLICE_BOUNDS).parquet(f"{data_dir}/slice_bounds.parquet")
+    run_to_end(start, bounds, f"{folder}/clock")
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_review_lines(spark, data_dir, "review_lines.parquet")
 
 
-def _ranked_steps(spark: SparkSession, data_dir: str, label: str) -> tuple[str, str]:
+def _ranked_steps(
+    spark: SparkSession, data_dir: str, label: str, files_per_batch: int | None = None
+) -> tuple[str, str]:
     folder = run_folder(spark, label)
-    run_until_caught_up(
-        pipelines.rank_steps(
-            _reviews(spark, data_dir),
-            _clock(spark, data_dir),
+    _run_to_end(
+        spark,
+        data_dir,
+        folder,
+        lambda clock: pipelines.rank_steps(
+            _reviews(spark, data_dir, files_per_batch),
+            clock,
             f"{folder}/ranking",
             f"{folder}/checkpoint",
             preview_path=f"{folder}/preview",
-        )
+            text_path=f"{folder}/text",
+        ),
     )
     return f"{folder}/ranking", f"{folder}/preview"
 
 
-def _read_partitioned(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)
+STATS = "cuisine string, review_count bigint, negative_count bigint, net_points bigint"
+RANKING = f"{STATS}, avg_points double, rank bigint"
 
 
-RANKING_COLUMNS = [
-    "cuisine",
-    "review_count",
-    "negative_count",
-    "net_points",
-    "avg_points",
-    "rank",
-]
-STATS_COLUMNS = ["cuisine", "review_count", "negative_count", "net_points"]
+def read_results(spark: SparkSession, path: str, scope: str, columns: str = RANKING) -> DataFrame:
+    """What a stream wrote at ``path``, in partitions of the long column ``scope``;
+    no rows if it wrote nothing."""
+    schema = f"{scope} bigint, {columns}"
+    spark.createDataFrame([], schema).write.mode("append").partitionBy(scope).parquet(path)
+    found = spark.read.schema(schema).parquet(path)
+    return found.select(scope, *[c for c in found.columns if c != scope])
 
 
-def rank_cuisines_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per arrival step, the cuisines kept by the stream rule, ranked."""
-    ranking, _ = _ranked_steps(spark, data_dir, "rank_cuisines_per_batch")
-    return _read_partitioned(spark, ranking, ["step", *RANKING_COLUMNS])
+def rank_cuisines_per_batch(
+    spark: SparkSession, data_dir: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Per arrival step, the cuisines kept by the stream rule, ranked.
+
+    ``files_per_batch`` paces a review table of many files; it changes no result.
+    """
+    ranking, _ = _ranked_steps(spark, data_dir, "rank_cuisines_per_batch", files_per_batch)
+    return read_results(spark, ranking, "step")
 
 
 def write_batch_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-step ranking as written: one partition per batch."""
     ranking, _ = _ranked_steps(spark, data_dir, "write_batch_results")
-    return _read_partitioned(spark, ranking, ["step", *RANKING_COLUMNS])
+    return read_results(spark, ranking, "step")
 
 
 def preview_top10(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 10 rows of each step's ranking, as shown while running."""
     _, preview = _ranked_steps(spark, data_dir, "preview_top10")
-    return _read_partitioned(spark, preview, ["step", *RANKING_COLUMNS])
+    return read_results(spark, preview, "step")
 
 
 def export_batch_ranking_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each step's ranking as tuple-text lines, one text folder per step."""
+    """Each step's ranking as tuple-text lines, one text folder per step, written
+    as the step closes."""
     ranking, _ = _ranked_steps(spark, data_dir, "export_batch_ranking_text")
-    ranked = spark.read.parquet(ranking)
-    lines = ranked.select(
+    return read_results(spark, ranking, "step").select(
         "step", F.col("rank").alias("line_no"), ranking_tuple_text().alias("line")
     )
-    (
-        lines.repartition("step")
-        .sortWithinPartitions("step", "line_no")
-        .select("step", "line")
-        .write.mode("overwrite")
-        .partitionBy("step")
-        .text(ranking.rsplit("/", 1)[0] + "/text")
-    )
-    return lines
 
 
 def _ranked_windows(
     spark: SparkSession, data_dir: str, label: str, length: int, slide: int
 ) -> DataFrame:
     folder = run_folder(spark, label)
-    run_until_caught_up(
-        pipelines.rank_windows(
+    _run_to_end(
+        spark,
+        data_dir,
+        folder,
+        lambda clock: pipelines.rank_windows(
             _reviews(spark, data_dir),
-            _clock(spark, data_dir),
+            clock,
             f"{folder}/ranking",
             f"{folder}/checkpoint",
             length,
             slide,
-        )
+        ),
     )
-    return _read_partitioned(spark, f"{folder}/ranking", ["end_step", *RANKING_COLUMNS])
+    return read_results(spark, f"{folder}/ranking", "end_step")
 
 
 def rank_cuisines_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,18 +144,21 @@ def _window_stats(
     spark: SparkSession, data_dir: str, label: str, length: int, slide: int, scope: str
 ) -> DataFrame:
     folder = run_folder(spark, label)
-    run_until_caught_up(
-        pipelines.window_stats_to_table(
+    _run_to_end(
+        spark,
+        data_dir,
+        folder,
+        lambda clock: pipelines.window_stats_to_table(
             _reviews(spark, data_dir),
-            _clock(spark, data_dir),
+            clock,
             f"{folder}/stats",
             f"{folder}/checkpoint",
             length,
             slide,
             scope,
-        )
+        ),
     )
-    return _read_partitioned(spark, f"{folder}/stats", [scope, *STATS_COLUMNS])
+    return read_results(spark, f"{folder}/stats", scope, STATS)
 
 
 def stream_batch_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,27 +179,33 @@ def stream_sliding_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_count_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per window of 4 steps, every row counted."""
     folder = run_folder(spark, "stream_count_by_window")
-    run_until_caught_up(
-        pipelines.window_row_counts_to_table(
+    _run_to_end(
+        spark,
+        data_dir,
+        folder,
+        lambda clock: pipelines.window_row_counts_to_table(
             _reviews(spark, data_dir),
-            _clock(spark, data_dir),
+            clock,
             f"{folder}/counts",
             f"{folder}/checkpoint",
-        )
+        ),
     )
-    return spark.read.parquet(f"{folder}/counts").select("end_step", "rows")
+    return spark.read.schema("end_step bigint, rows bigint").parquet(f"{folder}/counts")
 
 
 def rank_cuisines_per_clock_tick(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranking per processing-time micro-batch: rows count in the batch in
     which they arrived, whatever their step."""
     folder = run_folder(spark, "rank_cuisines_per_clock_tick")
-    run_until_caught_up(
-        pipelines.rank_micro_batches(
+    _run_to_end(
+        spark,
+        data_dir,
+        folder,
+        lambda clock: pipelines.rank_micro_batches(
             _reviews(spark, data_dir), f"{folder}/ranking", f"{folder}/checkpoint"
         )
     )
-    return _read_partitioned(spark, f"{folder}/ranking", ["batch_id", *RANKING_COLUMNS])
+    return read_results(spark, f"{folder}/ranking", "batch_id")
 
 
 REVIEW_STREAM_COLUMNS = [
@@ -229,12 +250,12 @@ def rank_cuisines_per_file_batch(spark: SparkSession, data_dir: str) -> DataFram
     run_until_caught_up(
         pipelines.rank_steps(
             pipelines.reviews_from_lines(_lines(spark, data_dir)),
-            _clock(spark, data_dir),
+            clock,
             f"{folder}/ranking",
             f"{folder}/checkpoint",
-        )
+        ),
     )
-    return _read_partitioned(spark, f"{folder}/ranking", ["step", *RANKING_COLUMNS])
+    return read_results(spark, f"{folder}/ranking", "step")
 
 
 def rank_cuisines_per_window_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -242,17 +263,20 @@ def rank_cuisines_per_window_from_files(spark: SparkSession, data_dir: str) -> D
     stream; invalid lines go to quarantine."""
     folder = run_folder(spark, "rank_cuisines_per_window_from_files")
     _quarantine(spark, data_dir, folder)
-    run_until_caught_up(
-        pipelines.rank_windows(
+    _run_to_end(
+        spark,
+        data_dir,
+        folder,
+        lambda clock: pipelines.rank_windows(
             pipelines.reviews_from_lines(_lines(spark, data_dir)),
-            _clock(spark, data_dir),
+            clock,
             f"{folder}/ranking",
             f"{folder}/checkpoint",
             4,
             4,
-        )
+        ),
     )
-    return _read_partitioned(spark, f"{folder}/ranking", ["end_step", *RANKING_COLUMNS])
+    return read_results(spark, f"{folder}/ranking", "end_step")
 
 
 # Reference SQL (DuckDB, over the tables as views under their names) for the

@@ -58,10 +58,13 @@ def with_positions(
     # One row per (partition, group) present in it: bounded by the number of
     # partitions plus groups, so broadcasting it is safe, and the broadcast
     # join keeps every sorted partition in place and in order.
+    names = [f"_pw_{i}" for i in range(len(keys))]
+    offsets = offsets.select(*[F.col(k).alias(n) for k, n in zip(keys, names)], "_pw_first", "_pw_offset")
+    same = [tagged[k].eqNullSafe(offsets[n]) for k, n in zip(keys, names)]
     return (
-        tagged.join(F.broadcast(offsets), on=keys, how="inner")
+        tagged.join(F.broadcast(offsets), on=same, how="inner")
         .withColumn(
             name, F.col("_pw_offset") + F.col(_ROW) - F.col("_pw_first") + F.lit(1)
         )
-        .drop(_PART, _ROW, "_pw_n", "_pw_first", "_pw_offset")
+        .drop(_PART, _ROW, *names, "_pw_first", "_pw_offset")
     )

@@ -15,8 +15,8 @@ PART_PREFIX = "part-"
 
 
 def batch_number(batch_dir: str = "batch_dir") -> "F.Column":
-    """The number after the leading ``-`` of a batch folder name."""
-    return F.regexp_extract(F.col(batch_dir), r"^-(\d+)$", 1).try_cast("bigint")
+    """The number in a batch folder's name, ``-<n>`` or ``step=<n>``."""
+    return F.regexp_extract(F.col(batch_dir), r"^(?:-|step=)(\d+)$", 1).try_cast("bigint")
 
 
 def part_files(outputs: DataFrame) -> DataFrame:

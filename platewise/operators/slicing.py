@@ -39,17 +39,21 @@ def slice_index(date: Column, bounds: Column) -> Column:
 def filter_date_range(
     reviews: DataFrame, slice_bounds: DataFrame, date: str = "date"
 ) -> DataFrame:
-    """Rows dated on or after the first bound and before the last."""
-    return reviews.where(in_slice_range(F.col(date), bounds_array(slice_bounds)))
+    """Rows dated on or after the first bound and before the last.
+
+    The two ends are read first and become literals, so that the scan can skip
+    files and row groups outside the range.
+    """
+    ends = slice_bounds.agg(F.min("epoch_seconds"), F.max("epoch_seconds")).first()
+    return reviews.where((F.col(date) >= F.lit(ends[0])) & (F.col(date) < F.lit(ends[1])))
 
 
 def assign_slices(
     reviews: DataFrame, slice_bounds: DataFrame, date: str = "date", name: str = "slice"
 ) -> DataFrame:
     """Rows inside the range, each with the index of its slice."""
-    return with_slice_bounds(reviews, slice_bounds).where(
-        in_slice_range(F.col(date), F.col(BOUNDS))
-    ).withColumn(name, slice_index(F.col(date), F.col(BOUNDS))).drop(BOUNDS)
+    inside = filter_date_range(reviews, slice_bounds, date)
+    return with_slice_bounds(inside, slice_bounds).withColumn(name, slice_index(F.col(date), F.col(BOUNDS))).drop(BOUNDS)
 
 
 def with_slice_bounds(reviews: DataFrame, slice_bounds: DataFrame) -> DataFrame:

@@ -27,12 +27,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        if is_machine_local(warehouse, spark.sparkContext.master):
+            raise ValueError(
+                "set spark.checkpoint.dir to a folder that the driver and all executors share; "
+                f"{warehouse} is local to each machine"
+            )
         root = f"{warehouse}/_platewise_checkpoints"
         log.warning("spark.checkpoint.dir is not set; using %s", root)
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def is_machine_local(path: str, master: str) -> bool:
+    """Whether ``path`` means another folder on each machine of a cluster."""
+    return not master.startswith("local") and (path.startswith("file:") or "://" not in path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Register the shared folder with the SparkContext for ``checkpoint()``."""
     if not spark.sparkContext.getCheckpointDir():
@@ -42,8 +52,3 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def run_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder path for one run of one job."""
     return f"{checkpoint_root(spark)}/platewise/{label}-{uuid.uuid4().hex}"
-
-
-def use_utc(spark: SparkSession) -> None:
-    """Pin the session time zone; slice bounds are midnight UTC."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from platewise.functions.json_lines import (
     invalid_reason,
     is_blank,
-    is_review_object,
     parsed_review,
 )
 from platewise.schemas import REVIEW_COLUMNS
@@ -52,8 +51,7 @@ def read_review_folder(spark: SparkSession, folder: str) -> DataFrame:
     blocks = blocks.withColumn(
         "_offset", F.coalesce(F.sum("_n").over(before), F.lit(0).cast("bigint"))
     )
-    # One row per file block: bounded by the number of input splits.
-    return raw.join(F.broadcast(blocks), on=["_path", "_block"]).select(
+    return raw.join(blocks, on=["_path", "_block"]).select(
         "file_name",
         (F.col("_offset") + F.col("_row") - F.col("_first") + F.lit(1)).alias("line_no"),
         "modified_at",
@@ -66,12 +64,18 @@ def json_file_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("file_name").endswith(JSON_SUFFIX))
 
 
+def with_parsed_review(lines: DataFrame) -> DataFrame:
+    """Adds the struct ``review``.  The outer explode of a one-element array keeps
+    the optimizer from parsing a line again for each use of its fields."""
+    return lines.select("*", F.explode_outer(F.array(parsed_review("value"))).alias("review"))
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Every line with ``ok`` (it is one JSON object) and the seven review
     fields; a field is null when absent or when its JSON value does not fit
     its type, and all are null when the line is not an object."""
-    parsed = lines.select("file_name", "line_no", "value", parsed_review("value").alias("review"))
-    ok = is_review_object("value", "review")
+    parsed = with_parsed_review(lines)
+    ok = F.col("review").isNotNull()
     fields = [F.when(ok, F.col("review").getField(c)).alias(c) for c in REVIEW_COLUMNS]
     return parsed.select("file_name", "line_no", ok.alias("ok"), *fields)
 
@@ -82,7 +86,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     return (
         json_file_lines(lines)
         .where(~is_blank("value"))
-        .withColumn("review", parsed_review("value"))
+        .transform(with_parsed_review)
         .withColumn("reason", invalid_reason("value", "review"))
     )
 

@@ -22,12 +22,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from platewise.functions.measures import window_end_step
+from platewise.functions.measures import ranking_tuple_text, window_end_step
 from platewise.operators.ranking import DEFAULT_MAX_NEGATIVE_PCT, rank_stats
 from platewise.operators.stats import stat_aggregates
 from platewise.operators.windows import check_window
-from platewise.sinks.writers import replace_partitions
-from platewise.streaming.sources import EVENT_TIME
+from platewise.sinks.writers import replace_partitions, write_lines
+from platewise.streaming.sources import EVENT_TIME, stream_slice_clock
 
 log = logging.getLogger(__name__)
 
@@ -76,7 +76,8 @@ class RankClosedWindows:
     """``foreachBatch`` handler: rank the windows closed in a micro-batch and
     replace their partitions under ``path``.
 
-    With ``preview_path`` the first rows of each window's ranking are also
+    With ``text_path`` each ranking is also written as tuple-text lines, one
+    folder per window.  With ``preview_path`` the first rows of each window's ranking are also
     logged and written there, as shown while the stream runs.
     """
 
@@ -88,6 +89,7 @@ class RankClosedWindows:
         inclusive: bool = True,
         preview_path: str | None = None,
         preview_rows: int = PREVIEW_ROWS,
+        text_path: str | None = None,
     ):
         self.path = path
         self.scope = scope
@@ -95,16 +97,21 @@ class RankClosedWindows:
         self.inclusive = inclusive
         self.preview_path = preview_path
         self.preview_rows = preview_rows
+        self.text_path = text_path
 
     def __call__(self, stats: DataFrame, batch_id: int) -> None:
         ranked = rank_stats(stats, [self.scope], self.max_negative_pct, self.inclusive)
         ranked = ranked.persist()
         try:
             replace_partitions(ranked, self.path, [self.scope])
+            if self.text_path:
+                lines = ranked.select(self.scope, "rank", ranking_tuple_text().alias("line"))
+                lines = lines.repartition(self.scope).sortWithinPartitions(self.scope, "rank")
+                write_lines(lines, self.text_path, "line", [self.scope], dynamic=True)
             if self.preview_path:
                 preview = ranked.where(F.col("rank") <= self.preview_rows)
                 replace_partitions(preview, self.preview_path, [self.scope])
-                for row in preview.orderBy(self.scope, "rank").collect():
+                for row in preview.orderBy(self.scope, "rank").toLocalIterator():
                     log.info("batch %d %s", batch_id, row.asDict())
         finally:
             ranked.unpersist()
@@ -168,8 +175,42 @@ def start_stream(
     return writer.start()
 
 
+class LateRowsDropped(RuntimeError):
+    """Rows came after the stream's time had passed their windows."""
+
+
 def run_until_caught_up(query: StreamingQuery) -> None:
-    """Wait for an ``availableNow`` query to finish; raise its failure."""
+    """Wait for an ``availableNow`` query to finish; raise its failure.
+
+    Rows that were dropped for being late are a failure too.  Spark remembers the
+    progress of the last ``spark.sql.streaming.numRecentProgressUpdates`` batches
+    (100 by default); raise that setting for a longer backlog.
+    """
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    dropped = sum(
+        state.numRowsDroppedByWatermark
+        for progress in query.recentProgress
+        for state in progress.stateOperators
+    )
+    if dropped:
+        raise LateRowsDropped(f"{dropped} late rows or partial counts were dropped")
+
+
+def run_to_end(
+    start: Callable[[DataFrame], StreamingQuery], slice_bounds: DataFrame, clock_folder: str
+) -> None:
+    """Read a bounded backlog to its end, then close its last windows.
+
+    ``start`` starts the query, on one checkpoint, with a stream of clock ticks
+    from ``clock_folder``.  That folder is empty until the backlog has been read;
+    then the last bound's tick lands there and the query runs again.  So the clock
+    never runs ahead of the data, however files are paced into batches.  A
+    checkpoint closed this way must not be resumed with more rows of the closed
+    steps: they would be late.
+    """
+    spark = slice_bounds.sparkSession
+    for tick in (slice_bounds.limit(0), slice_bounds.orderBy(F.desc("bound_no")).limit(1)):
+        tick.write.mode("append").parquet(clock_folder)
+        run_until_caught_up(start(stream_slice_clock(spark, clock_folder)))

@@ -38,12 +38,13 @@ def rank_steps(
     max_negative_pct: float = DEFAULT_MAX_NEGATIVE_PCT,
     delay_steps: int = 0,
     trigger: dict | None = None,
+    text_path: str | None = None,
 ) -> StreamingQuery:
     """Rank cuisines within each arrival step (the stream rule: a negative
     share at the threshold is kept); one partition ``step=<n>`` per step."""
     stats = windowed_stats(step_events(reviews, clock, delay_steps), 1, 1, "step")
     handler = RankClosedWindows(
-        path, "step", max_negative_pct, True, preview_path=preview_path
+        path, "step", max_negative_pct, True, preview_path=preview_path, text_path=text_path
     )
     return start_stream(stats, checkpoint, foreach_batch=handler, trigger=trigger)
 

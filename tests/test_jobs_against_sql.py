@@ -10,6 +10,8 @@ from compare import assert_same_rows
 from platewise.jobs import restaurants, results, review_files, reviews, streams
 
 PAIRS = {
+    "rank_cuisines_by_borough": (reviews.rank_cuisines_by_borough, reviews.RANK_CUISINES_BY_BOROUGH_SQL),
+    "quarantine_summary": (review_files.quarantine_summary, review_files.QUARANTINE_SUMMARY_SQL),
     "project_measures": (reviews.project_measures, reviews.PROJECT_MEASURES_SQL),
     "signed_points": (reviews.signed_points, reviews.SIGNED_POINTS_SQL),
     "cuisine_stats": (reviews.cuisine_stats, reviews.CUISINE_STATS_SQL),

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import json
 import os
+import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from platewise.functions.json_lines import encode_review, parsed_review
+from platewise.jobs import reviews
 from platewise.schemas import REVIEW_COLUMNS, REVIEW_LINES, REVIEWS
 from platewise.sources.review_files import (
     classify_lines,
@@ -119,3 +122,19 @@ def test_lines_of_the_stored_table_split_evenly(spark, data_root):
         valid_reviews_from_lines(classified).count() + invalid_lines(classified).count() + n_blank
         == n_json
     )
+
+
+# Lines made up for the test: none of them is one JSON object.
+@pytest.mark.parametrize(
+    "line",
+    ['{"points":9} trailing', '{"points":1}{"points":2}', "{'points':9}", '{"points":9,"x":NaN}', "[{}]", "5"],
+)
+def test_only_one_json_object_is_a_review(spark, line):
+    lines = spark.createDataFrame([("a_00.json", 1, None, line)], REVIEW_LINES)
+    assert [r.reason for r in classify_lines(lines).collect()] == ["malformed"]
+
+
+def test_date_range_reaches_the_scan(spark, data_root):
+    plan = reviews.filter_date_range(spark, f"{data_root}/sf0.001")._jdf.queryExecution().toString()
+    pushed = re.search(r"PushedFilters: \[([^\n]*)", plan)[1]
+    assert "GreaterThanOrEqual(date" in pushed and "LessThan(date" in pushed

@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
+from platewise.jobs import streams
 from platewise.operators import stats, windows
+from platewise.operators.results import numbered_lines
 from platewise.schemas import REVIEWS, SLICE_BOUNDS
 from platewise.streaming import pipelines
-from platewise.streaming.jobs import RankClosedWindows, run_until_caught_up
+from platewise.streaming.jobs import LateRowsDropped, RankClosedWindows, run_until_caught_up
 from platewise.streaming.sources import stream_reviews, stream_slice_clock
 
 # Every review is Positive with 1 point.  Step 0: a, a, b; step 1: a;
@@ -98,8 +103,8 @@ def test_retried_batch_replaces_its_partition(spark, scratch_dir):
 
 
 def test_pacing_files_one_per_batch_gives_the_same_steps(spark, scratch_dir):
-    # The clock must not run ahead of the data: its ticks land only after
-    # the paced backlog has been read, as a feed's closing marker would.
+    # The clock must not run ahead of the data: its closing tick lands only
+    # after the paced backlog has been read.
     feed = [("a", 0), ("b", 0), ("a", 0), ("a", 1), ("c", 1), ("b", 2), ("b", 2), ("a", 2)]
     for part in (feed[:2], feed[2:3], feed[3:5], feed[5:]):
         land_reviews(spark, f"{scratch_dir}/in", part)
@@ -107,7 +112,7 @@ def test_pacing_files_one_per_batch_gives_the_same_steps(spark, scratch_dir):
     for pace in (None, 1):
         clock, out, ck = (f"{scratch_dir}/{x}{pace}" for x in ("clock", "out", "ck"))
         os.makedirs(clock)
-        for ticks in ([], range(4)):
+        for ticks in ([], [3]):
             land_clock(spark, clock, ticks)
             run_until_caught_up(
                 pipelines.rank_steps(
@@ -120,3 +125,86 @@ def test_pacing_files_one_per_batch_gives_the_same_steps(spark, scratch_dir):
         results.append(sorted(tuple(r) for r in spark.read.parquet(out).collect()))
     assert results[0] == results[1]
     assert sorted({r[-1] for r in results[0]}) == [0, 1, 2]
+
+
+def staged_tables(spark, folder, steps):
+    """A review table with one file for each step, in order, and its bounds."""
+    spark.createDataFrame([], REVIEWS).write.parquet(f"{folder}/reviews.parquet")
+    for step in steps:
+        rows = [("a", step), ("a", step), ("b", step)]
+        land_reviews(spark, f"{folder}/reviews.parquet", rows)
+    land_clock(spark, f"{folder}/slice_bounds.parquet", range(17))
+    return folder
+
+
+@pytest.mark.parametrize("files", [1, 4, 100])
+def test_every_step_is_ranked_however_files_are_paced(spark, scratch_dir, files):
+    folder = staged_tables(spark, scratch_dir, range(8))
+    ranked = streams.rank_cuisines_per_batch(spark, folder, files_per_batch=files)
+    assert sorted((r.step, r.cuisine, r.review_count) for r in ranked.collect()) == [
+        (step, "a", 2) for step in range(8)
+    ]
+
+
+def test_dropped_late_rows_are_an_error(spark, scratch_dir):
+    land_reviews(spark, f"{scratch_dir}/in", [("a", 9)])
+    land_clock(spark, f"{scratch_dir}/clock", [])
+    for step in (None, 2):
+        if step is not None:
+            land_reviews(spark, f"{scratch_dir}/in", [("a", step)])
+        query = pipelines.rank_steps(
+            stream_reviews(spark, f"{scratch_dir}/in"),
+            stream_slice_clock(spark, f"{scratch_dir}/clock"),
+            f"{scratch_dir}/out",
+            f"{scratch_dir}/ck",
+        )
+        if step is None:
+            run_until_caught_up(query)
+        else:
+            with pytest.raises(LateRowsDropped):
+                run_until_caught_up(query)
+
+
+def test_empty_tables_give_typed_empty_results(spark, scratch_dir):
+    folder = staged_tables(spark, scratch_dir, [])
+    for job, scope in (
+        (streams.rank_cuisines_per_batch, "step"),
+        (streams.rank_cuisines_per_window, "end_step"),
+        (streams.stream_batch_stats, "step"),
+    ):
+        result = job(spark, folder)
+        assert dict(result.dtypes)[scope] == "bigint"
+        assert result.count() == 0
+
+
+def test_text_export_consolidates_in_step_order(spark, scratch_dir):
+    handler = RankClosedWindows(f"{scratch_dir}/out", "step", text_path=f"{scratch_dir}/text")
+    columns = "step bigint, cuisine string, review_count bigint, negative_count bigint, net_points bigint"
+    for batch in ([(s, "a", 1, 0, s) for s in range(12)], [(3, "b", 1, 0, 5)], [(3, "b", 1, 0, 5)]):
+        handler(spark.createDataFrame(batch, columns), 0)
+    lines = spark.read.text(f"{scratch_dir}/text", recursiveFileLookup=True).select(
+        F.regexp_extract("_metadata.file_path", "(step=[0-9]+)", 1).alias("batch_dir"),
+        F.lit("part-00000").alias("file_name"),
+        F.concat("value", F.lit("\n")).alias("content"),
+    )
+    found = {r.batch_dir: (r.time_step, r.line) for r in numbered_lines(lines).collect()}
+    assert [found[f"step={s}"][0] for s in range(12)] == list(range(1, 13))
+    assert found["step=3"][1].startswith("('b'")
+
+
+def test_clock_ticks_rank_what_arrived_in_each(spark, scratch_dir):
+    land_reviews(spark, f"{scratch_dir}/in", [("a", 0), ("b", 5)])
+    query = pipelines.rank_micro_batches(
+        stream_reviews(spark, f"{scratch_dir}/in"),
+        f"{scratch_dir}/out",
+        f"{scratch_dir}/ck",
+        trigger={"processingTime": "1 second"},
+    )
+    try:
+        query.processAllAvailable()
+        land_reviews(spark, f"{scratch_dir}/in", [("c", 0)])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    rows = spark.read.parquet(f"{scratch_dir}/out").collect()
+    assert sorted((r.batch_id, r.cuisine) for r in rows) == [(0, "a"), (0, "b"), (1, "c")]
