@@ -247,8 +247,11 @@ def rank_cuisines_per_file_batch(spark: SparkSession, data_dir: str) -> DataFram
     go to quarantine."""
     folder = run_folder(spark, "rank_cuisines_per_file_batch")
     _quarantine(spark, data_dir, folder)
-    run_until_caught_up(
-        pipelines.rank_steps(
+    _run_to_end(
+        spark,
+        data_dir,
+        folder,
+        lambda clock: pipelines.rank_steps(
             pipelines.reviews_from_lines(_lines(spark, data_dir)),
             clock,
             f"{folder}/ranking",
