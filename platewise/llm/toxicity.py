@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.llm.annotate import annotate
-from platewise.llm.words import ALPHANUMERIC, LOWER, Words, blocks, prefix_hashes, split_words, utf8_buffer
+from platewise.llm.words import ALPHANUMERIC, LOWER, Words, blocks, mix, prefix_hashes, split_words, utf8_buffer
 
 #: What a sign may stand for; the empty reading drops it.
 READINGS = {
@@ -212,9 +212,10 @@ def _count_units(text: str, letters: np.ndarray, entries: np.ndarray | None):
                         known = np.ones(len(unit), bool) if entries is None else np.isin(unit, entries)
                         some = known[which]
                         pairs.append(np.stack([rows[some].astype(np.uint64), unit[which[some]]]))
-                both = np.unique(np.concatenate(pairs, axis=1), axis=1) if pairs else np.zeros((2, 0), np.uint64)
-                held.append(both[1])
-                n += both.shape[1]
+                row, unit = np.concatenate(pairs, axis=1)
+                _, once = np.unique(mix(unit ^ mix(row + np.uint64(1))), return_index=True)
+                held.append(unit[once])
+                n += len(once)
                 if n > 4_000_000:
                     yield counted()
                     held, n = [], 0
