@@ -197,14 +197,16 @@ def rank_cuisines_per_clock_tick(spark: SparkSession, data_dir: str) -> DataFram
     """Ranking per processing-time micro-batch: rows count in the batch in
     which they arrived, whatever their step."""
     folder = run_folder(spark, "rank_cuisines_per_clock_tick")
-    _run_to_end(
-        spark,
-        data_dir,
-        folder,
-        lambda clock: pipelines.rank_micro_batches(
-            _reviews(spark, data_dir), f"{folder}/ranking", f"{folder}/checkpoint"
-        )
+    query = pipelines.rank_micro_batches(
+        _reviews(spark, data_dir),
+        f"{folder}/ranking",
+        f"{folder}/checkpoint",
+        trigger={"processingTime": "1 second"},
     )
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
     return read_results(spark, f"{folder}/ranking", "batch_id")
 
 
