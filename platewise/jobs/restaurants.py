@@ -9,6 +9,7 @@ from platewise.functions.measures import slice_file_label
 from platewise.jobs import table_path
 from platewise.operators import grades
 from platewise.plans import prepare
+from platewise.plans.batch import run_document_ranking
 from platewise.session import run_folder
 from platewise.sources.tables import read_restaurants, read_slice_bounds
 
@@ -62,6 +63,19 @@ def prepare_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def rank_cuisines_from_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole way from restaurant documents to the ranking: every cuisine's
+    figures, whether it is kept, and its rank."""
+    folder = run_folder(spark, "rank_cuisines_from_documents")
+    return run_document_ranking(
+        _restaurants(spark, data_dir),
+        _bounds(spark, data_dir),
+        f"{folder}/slices",
+        f"{folder}/cuisines",
+        f"{folder}/ranking",
+    )
+
+
 def slice_review_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepared reviews per slice and evaluation, with their points."""
     sliced = prepare.slice_reviews(
@@ -133,6 +147,18 @@ PREPARE_REVIEWS_SQL = (
     f"points NULLS FIRST)::BIGINT AS pos FROM ({_PREPARED})"
 )
 
+RANK_CUISINES_FROM_DOCUMENTS_SQL = (
+    "SELECT *, CASE WHEN kept THEN row_number() OVER "
+    "(PARTITION BY kept ORDER BY avg_points DESC, cuisine NULLS FIRST) END AS rank FROM ("
+    "SELECT *, net_points / review_count AS avg_points, "
+    "review_count >= SUM(review_count) OVER () / COUNT(*) OVER () "
+    "AND negative_count / review_count * 100 < 10 AS kept FROM ("
+    "SELECT cuisine, COUNT(*)::BIGINT AS review_count, "
+    "(COUNT(*) FILTER (WHERE evaluation = 'Negative'))::BIGINT AS negative_count, "
+    "SUM(CASE WHEN evaluation = 'Negative' THEN -points ELSE points END)::BIGINT AS net_points "
+    f"FROM ({_PREPARED}) WHERE points IS NOT NULL GROUP BY cuisine))"
+)
+
 SLICE_REVIEW_COUNTS_SQL = (
     "SELECT step, evaluation, COUNT(*)::BIGINT AS reviews, SUM(points)::BIGINT AS points "
     f"FROM ({_PREPARED}) GROUP BY step, evaluation"

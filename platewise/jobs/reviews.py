@@ -18,6 +18,8 @@ from platewise.sources.tables import read_reviews, read_slice_bounds
 
 DEFAULT_LENGTH = 4
 DEFAULT_SLIDE = 4
+#: Reviews arrive in steps 0 to 15, one for each quarter of four years.
+LAST_STEP = 15
 
 
 def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,6 +198,13 @@ def window_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.scope_totals(_window_stats(spark, data_dir), ["end_step"])
 
 
+def cuisine_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who rose, fell, entered or left: each yearly window's ranking beside that
+    of the year before."""
+    ranked = ranking.rank_stats(_window_stats(spark, data_dir), ["end_step"], inclusive=True)
+    return ranking.rank_changes(ranked, "end_step", DEFAULT_LENGTH, LAST_STEP)
+
+
 def trailing_cuisine_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per window: its cuisine count and that count summed over the
     windows ending in the last window length of steps."""
@@ -382,6 +391,15 @@ def rank_windows_sql(length: int, slide: int) -> str:
     )
 
 
+CUISINE_RANK_CHANGES_SQL = (
+    f"WITH ranked AS ({rank_windows_sql(4, 4)}) "
+    "SELECT * FROM (SELECT COALESCE(a.end_step, b.end_step + 4) AS end_step, "
+    "COALESCE(a.cuisine, b.cuisine) AS cuisine, a.rank, b.rank AS previous_rank, "
+    "b.rank - a.rank AS rank_change FROM ranked a FULL JOIN ranked b "
+    "ON a.end_step = b.end_step + 4 AND a.cuisine IS NOT DISTINCT FROM b.cuisine) "
+    "WHERE end_step <= 15"
+)
+
 WINDOW_TOTALS_SQL = (
     "SELECT end_step, COUNT(*)::BIGINT AS cuisine_count, SUM(review_count)::BIGINT AS total_reviews "
     f"FROM ({window_stats_sql(4, 4)}) s GROUP BY end_step"

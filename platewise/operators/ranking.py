@@ -102,6 +102,51 @@ def rank_cuisines(
     )
 
 
+def judge_cuisines(
+    stats: DataFrame,
+    max_negative_pct: float = DEFAULT_MAX_NEGATIVE_PCT,
+    inclusive: bool = False,
+) -> DataFrame:
+    """All cuisine groups with ``kept`` (whether the ranking takes them) and
+    their rank, which is null for the others."""
+    judged = derive_metrics(stats).withColumn(
+        "kept", enough_reviews() & few_negatives(max_negative_pct, inclusive)
+    )
+    return add_rank(judged, ["kept"]).select(
+        "cuisine",
+        *STATS_COLUMNS,
+        "avg_points",
+        "kept",
+        F.when(F.col("kept"), F.col("rank")).alias("rank"),
+    )
+
+
+def rank_changes(ranking: DataFrame, scope: str, distance: int, last: int) -> DataFrame:
+    """Each cuisine's rank beside the one it had ``distance`` earlier.
+
+    One row for each ``scope`` value up to ``last`` and each cuisine ranked there
+    or in the earlier one; a missing rank is null.  A positive ``rank_change``
+    is a rise.  Every rank is sent to its own scope and to the later one, so the
+    ranking is read once and a null cuisine is followed like any other.
+    """
+    none = F.lit(None).cast("bigint")
+    now = F.struct(
+        F.col(scope).alias("at"), F.col("rank").alias("rank"), none.alias("previous_rank")
+    )
+    later = F.struct(
+        (F.col(scope) + F.lit(distance)).alias("at"),
+        none.alias("rank"),
+        F.col("rank").alias("previous_rank"),
+    )
+    return (
+        ranking.select("cuisine", F.inline(F.array(now, later)))
+        .where(F.col("at") <= F.lit(last))
+        .groupBy(F.col("at").alias(scope), "cuisine")
+        .agg(F.max("rank").alias("rank"), F.max("previous_rank").alias("previous_rank"))
+        .withColumn("rank_change", F.col("previous_rank") - F.col("rank"))
+    )
+
+
 def sort_stats(stats: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """All cuisine groups, unfiltered, with avg_points and their rank."""
     return add_rank(with_avg_points(stats), scope).select(

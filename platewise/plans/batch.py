@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.measures import ranking_tuple_text
-from platewise.operators.ranking import DEFAULT_MAX_NEGATIVE_PCT, rank_cuisines
+from platewise.operators.ranking import DEFAULT_MAX_NEGATIVE_PCT, judge_cuisines, rank_cuisines
+from platewise.operators.stats import cuisine_stats
+from platewise.plans.prepare import prepare_reviews
 from platewise.sinks.writers import replace_table, write_lines
 from platewise.sources.review_files import (
     classify_lines,
@@ -56,6 +58,27 @@ def run_ranking(
     )
 
 
+def run_document_ranking(
+    restaurants: DataFrame,
+    slice_bounds: DataFrame,
+    slices_path: str,
+    cuisines_path: str,
+    ranking_path: str,
+    max_negative_pct: float = DEFAULT_MAX_NEGATIVE_PCT,
+) -> DataFrame:
+    """From restaurant documents to the cuisine ranking.
+
+    Writes the prepared reviews, one output per slice, under ``slices_path``;
+    replaces ``cuisines_path`` with every cuisine's figures and
+    ``ranking_path`` with those of the kept ones.  Returns all cuisines.
+    """
+    reviews = prepare_reviews(restaurants, slice_bounds, slices_path)
+    replace_table(judge_cuisines(cuisine_stats(reviews, ()), max_negative_pct), cuisines_path)
+    cuisines = restaurants.sparkSession.read.parquet(cuisines_path)
+    replace_table(cuisines.where("kept").drop("kept"), ranking_path)
+    return cuisines
+
+
 def ranking_text_lines(ranking: DataFrame) -> DataFrame:
     """(line_no, line): one tuple-text line per ranked cuisine, line_no = rank."""
     return ranking.select(

@@ -91,18 +91,22 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def _place(lines: DataFrame) -> list[str]:
+    """Where a line stands; lines streamed from a folder have no number."""
+    return [c for c in ("file_name", "line_no") if c in lines.columns]
+
+
 def valid_reviews_from_lines(classified: DataFrame, *extra: str) -> DataFrame:
-    """Valid lines as typed reviews, with file_name and line_no."""
+    """Valid lines as typed reviews, with file_name and, if known, line_no."""
     return classified.where(F.col("reason").isNull()).select(
         *[F.col("review").getField(c).alias(c) for c in REVIEW_COLUMNS],
-        "file_name",
-        "line_no",
+        *_place(classified),
         *extra,
     )
 
 
 def invalid_lines(classified: DataFrame) -> DataFrame:
-    """Rejected lines: file_name, line_no, value unchanged, reason."""
+    """Rejected lines: file_name, line_no if known, value unchanged, reason."""
     return classified.where(F.col("reason").isNotNull()).select(
-        "file_name", "line_no", "value", "reason"
+        *_place(classified), "value", "reason"
     )

@@ -22,11 +22,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from platewise.functions.json_lines import step_from_file_name
 from platewise.functions.measures import ranking_tuple_text, window_end_step
 from platewise.operators.ranking import DEFAULT_MAX_NEGATIVE_PCT, rank_stats
 from platewise.operators.stats import stat_aggregates
 from platewise.operators.windows import check_window
 from platewise.sinks.writers import replace_partitions, write_lines
+from platewise.sources.review_files import classify_lines, invalid_lines, valid_reviews_from_lines
 from platewise.streaming.sources import EVENT_TIME, stream_slice_clock
 
 log = logging.getLogger(__name__)
@@ -141,6 +143,29 @@ class RankEachMicroBatch:
         replace_partitions(ranked, self.path, ["batch_id"])
 
 
+class StoreReviews:
+    """``foreachBatch`` handler: add the valid lines of a micro-batch to the
+    table of reviews at ``path`` and the others, with the reason, to
+    ``quarantine_path``.  Both have a partition for each micro-batch, which a
+    retry replaces."""
+
+    def __init__(self, path: str, quarantine_path: str):
+        self.path = path
+        self.quarantine_path = quarantine_path
+
+    def __call__(self, lines: DataFrame, batch_id: int) -> None:
+        batch = F.lit(batch_id).cast("bigint")
+        classified = classify_lines(lines).persist()
+        try:
+            reviews = valid_reviews_from_lines(classified)
+            reviews = reviews.withColumns({"step": step_from_file_name(), "batch_id": batch})
+            replace_partitions(reviews, self.path, ["batch_id"])
+            rejected = invalid_lines(classified).withColumn("batch_id", batch)
+            replace_partitions(rejected, self.quarantine_path, ["batch_id"])
+        finally:
+            classified.unpersist()
+
+
 def start_stream(
     df: DataFrame,
     checkpoint: str,

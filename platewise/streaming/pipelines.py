@@ -22,6 +22,7 @@ from platewise.sources.review_files import (
 from platewise.streaming.jobs import (
     RankClosedWindows,
     RankEachMicroBatch,
+    StoreReviews,
     start_stream,
     windowed_row_counts,
     windowed_stats,
@@ -123,6 +124,19 @@ def reviews_from_lines(lines: DataFrame) -> DataFrame:
     return reviews.withColumn("step", step_from_file_name("file_name"))
 
 
+def ingest_reviews(
+    lines: DataFrame,
+    path: str,
+    quarantine_path: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Keep a typed table of reviews up to date with a stream of review-file
+    lines, and set the invalid ones aside; each file is read once."""
+    handler = StoreReviews(path, quarantine_path)
+    return start_stream(lines, checkpoint, foreach_batch=handler, trigger=trigger)
+
+
 def quarantine_lines(
     lines: DataFrame, path: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from platewise import schemas
 from platewise.functions.measures import step_time
+from platewise.sources.review_files import JSON_SUFFIX
 
 EVENT_TIME = "event_time"
 
@@ -56,6 +57,27 @@ def stream_review_lines(spark: SparkSession, folder: str, glob: str | None = Non
     return stream_files(spark, folder, schemas.REVIEW_LINES, glob, **kw)
 
 
+def stream_review_folder(
+    spark: SparkSession, folder: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """The lines of ``*.json`` files arriving in ``folder``: file_name,
+    modified_at, value.
+
+    Files whose names begin with a dot or an underscore are ignored.  Lines have
+    no numbers: a large file is split across tasks, and counting the lines
+    before a split takes a second pass, which a stream cannot make;
+    ``read_review_folder`` numbers the lines of stored files.
+    """
+    reader = spark.readStream.option("pathGlobFilter", f"*{JSON_SUFFIX}").option("lineSep", "\n")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.text(folder).select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        "value",
+    )
+
+
 def stream_slice_clock(spark: SparkSession, folder: str, glob: str | None = None) -> DataFrame:
     """Slice bounds as a stream of clock ticks (``step`` = bound number)."""
     bounds = stream_files(spark, folder, schemas.SLICE_BOUNDS, glob)

@@ -38,6 +38,7 @@ PAIRS = {
     "project_ranking": (reviews.project_ranking, reviews.PROJECT_RANKING_SQL),
     "window_totals": (reviews.window_totals, reviews.WINDOW_TOTALS_SQL),
     "trailing_cuisine_count": (reviews.trailing_cuisine_count, reviews.TRAILING_CUISINE_COUNT_SQL),
+    "cuisine_rank_changes": (reviews.cuisine_rank_changes, reviews.CUISINE_RANK_CHANGES_SQL),
     "filter_date_range": (reviews.filter_date_range, reviews.FILTER_DATE_RANGE_SQL),
     "assign_intervals": (reviews.assign_intervals, reviews.ASSIGN_INTERVALS_SQL),
     "sort_reviews": (reviews.sort_reviews, reviews.SORT_REVIEWS_SQL),
@@ -48,6 +49,10 @@ PAIRS = {
     "epoch_seconds": (restaurants.epoch_seconds, restaurants.EPOCH_SECONDS_SQL),
     "label_evaluation": (restaurants.label_evaluation, restaurants.LABEL_EVALUATION_SQL),
     "prepare_reviews": (restaurants.prepare_reviews, restaurants.PREPARE_REVIEWS_SQL),
+    "rank_cuisines_from_documents": (
+        restaurants.rank_cuisines_from_documents,
+        restaurants.RANK_CUISINES_FROM_DOCUMENTS_SQL,
+    ),
     "slice_review_counts": (restaurants.slice_review_counts, restaurants.SLICE_REVIEW_COUNTS_SQL),
     "label_time_slices": (restaurants.label_time_slices, restaurants.LABEL_TIME_SLICES_SQL),
     "parse_review_json": (review_files.parse_review_json, review_files.PARSE_REVIEW_JSON_SQL),

@@ -13,7 +13,7 @@ from platewise.operators.results import numbered_lines
 from platewise.schemas import REVIEWS, SLICE_BOUNDS
 from platewise.streaming import pipelines
 from platewise.streaming.jobs import LateRowsDropped, RankClosedWindows, run_until_caught_up
-from platewise.streaming.sources import stream_reviews, stream_slice_clock
+from platewise.streaming.sources import stream_review_folder, stream_reviews, stream_slice_clock
 
 # Every review is Positive with 1 point.  Step 0: a, a, b; step 1: a;
 # step 2: nothing; step 3: b, b, c.
@@ -90,6 +90,41 @@ def test_restart_reads_only_new_files_and_steps_stay_whole(spark, scratch_dir):
     assert got == [(0, "a", 2), (1, "a", 2), (1, "b", 2), (2, "c", 1)]
 
 
+def test_json_files_are_read_once_across_a_restart(spark, scratch_dir):
+    # Made-up review lines, some broken on purpose.
+    landing = f"{scratch_dir}/landing"
+    os.makedirs(landing)
+    good = '{"restaurant_id":"1","cuisine":"%s","date":5,"evaluation":"Positive","points":%d}'
+    parts = [
+        {"r_00.json": f"{good % ('a', 1)}\n\n{good % ('a', 1)}\nnot json\n", "r_00.tmp": f"{good % ('z', 9)}\n"},
+        {"r_01.json": f'{good % ("b", 2)}\r\n{{"points":1.5}}\n', "_SUCCESS": "", ".r_02.json": f"{good % ('z', 9)}\n"},
+    ]
+    for files in parts:
+        for name, text in files.items():
+            with open(f"{landing}/{name}", "w", encoding="utf-8") as file:
+                file.write(text)
+        run_until_caught_up(
+            pipelines.ingest_reviews(
+                stream_review_folder(spark, landing),
+                f"{scratch_dir}/reviews",
+                f"{scratch_dir}/quarantine",
+                f"{scratch_dir}/ck",
+            )
+        )
+    reviews = spark.read.parquet(f"{scratch_dir}/reviews").collect()
+    assert sorted((r.file_name, r.step, r.cuisine, r.points) for r in reviews) == [
+        ("r_00.json", 0, "a", 1),
+        ("r_00.json", 0, "a", 1),
+        ("r_01.json", 1, "b", 2),
+    ]
+    rejected = spark.read.parquet(f"{scratch_dir}/quarantine").collect()
+    assert sorted((r.file_name, r.value) for r in rejected) == [
+        ("r_00.json", "not json"),
+        ("r_01.json", '{"points":1.5}'),
+    ]
+    assert all(r.reason for r in rejected)
+
+
 def test_retried_batch_replaces_its_partition(spark, scratch_dir):
     batch = spark.createDataFrame(
         [(3, "a", 5, 0, 5), (3, "b", 5, 0, 10), (4, "a", 1, 0, 1)],
