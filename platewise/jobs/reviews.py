@@ -417,14 +417,14 @@ FILTER_DATE_RANGE_SQL = (
     "AND date < (SELECT MAX(epoch_seconds) FROM slice_bounds)"
 )
 
-_SLICES = (
+SLICES_SQL = (
     "SELECT (row_number() OVER (ORDER BY epoch_seconds) - 1)::BIGINT AS slice, "
     "epoch_seconds AS lo, lead(epoch_seconds) OVER (ORDER BY epoch_seconds) AS hi FROM slice_bounds"
 )
 
 ASSIGN_INTERVALS_SQL = (
     "SELECT r.restaurant_id, r.date, r.step, s.slice FROM reviews r "
-    f"JOIN ({_SLICES}) s ON r.date >= s.lo AND r.date < s.hi"
+    f"JOIN ({SLICES_SQL}) s ON r.date >= s.lo AND r.date < s.hi"
 )
 
 SORT_REVIEWS_SQL = (

@@ -9,6 +9,7 @@ what its sink holds afterwards.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,9 @@ from platewise.streaming.sources import (
 )
 
 
+log = logging.getLogger(__name__)
+
+
 def _reviews(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     folder = f"{data_dir}/reviews.parquet" if files_per_batch else data_dir
     glob = None if files_per_batch else "reviews.parquet"
@@ -140,6 +144,32 @@ def rank_cuisines_per_sliding_window(spark: SparkSession, data_dir: str) -> Data
     return _ranked_windows(spark, data_dir, "rank_cuisines_per_sliding_window", 4, 2)
 
 
+def rank_cuisines_per_window_late_rows(
+    spark: SparkSession, data_dir: str, files_per_batch: int | None = None, delay_steps: int = 1
+) -> DataFrame:
+    """Per year of review dates, the cuisines kept, ranked.  A year waits one more
+    step for reviews that arrive late; how many came later still is logged.
+
+    ``files_per_batch`` paces a review table of many files; it changes no result.
+    """
+    folder = run_folder(spark, "rank_cuisines_per_window_late_rows")
+    bounds = spark.read.schema(SLICE_BOUNDS).parquet(f"{data_dir}/slice_bounds.parquet")
+    observed = run_to_end(
+        lambda clock: pipelines.rank_dated_windows(
+            _reviews(spark, data_dir, files_per_batch),
+            bounds,
+            clock,
+            f"{folder}/ranking",
+            f"{folder}/checkpoint",
+            delay_steps=delay_steps,
+        ),
+        bounds.withColumn("bound_no", F.col("bound_no") + delay_steps),
+        f"{folder}/clock",
+    )
+    log.info("%d reviews came too late for their window", observed["too_late"])
+    return read_results(spark, f"{folder}/ranking", "end_step")
+
+
 def _window_stats(
     spark: SparkSession, data_dir: str, label: str, length: int, slide: int, scope: str
 ) -> DataFrame:
@@ -300,6 +330,15 @@ RANK_CUISINES_PER_SLIDING_WINDOW_SQL = reviews_sql.ranked_sql(
     reviews_sql.windowed_sql(reviews_sql.VALID_REVIEWS_SQL, 4, 2), ("end_step",), strict=False
 )
 
+RANK_CUISINES_PER_WINDOW_LATE_ROWS_SQL = reviews_sql.ranked_sql(
+    f"SELECT w.e AS end_step, r.* FROM ({reviews_sql.VALID_REVIEWS_SQL}) r "
+    f"JOIN ({reviews_sql.SLICES_SQL}) s ON r.date >= s.lo AND r.date < s.hi "
+    "JOIN (SELECT range AS e FROM range(3, 16, 4)) w "
+    "ON s.slice BETWEEN w.e - 3 AND w.e AND r.step <= w.e + 1",
+    ("end_step",),
+    strict=False,
+)
+
 STREAM_BATCH_STATS_SQL = reviews_sql.CUISINE_STATS_PER_STEP_SQL
 
 STREAM_TUMBLING_STATS_SQL = reviews_sql.window_stats_sql(4, 4)

@@ -16,6 +16,7 @@ and whole.
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -27,6 +28,7 @@ from platewise.functions.measures import ranking_tuple_text, window_end_step
 from platewise.operators.ranking import DEFAULT_MAX_NEGATIVE_PCT, rank_stats
 from platewise.operators.stats import stat_aggregates
 from platewise.operators.windows import check_window
+from platewise.schemas import STATS_COLUMNS
 from platewise.sinks.writers import replace_partitions, write_lines
 from platewise.sources.review_files import classify_lines, invalid_lines, valid_reviews_from_lines
 from platewise.streaming.sources import EVENT_TIME, stream_slice_clock
@@ -45,19 +47,48 @@ def windowed_stats(
     negative_count, net_points.  Windows without valid reviews give nothing.
     """
     check_window(length, slide)
-    win = F.window(EVENT_TIME, f"{length} seconds", f"{slide} seconds")
-    return (
-        events.groupBy(win.alias("window"), "cuisine")
-        .agg(*stat_aggregates())
-        .where(F.col("review_count") > 0)
-        .select(
-            window_end_step("window").alias(scope),
-            "cuisine",
-            "review_count",
-            "negative_count",
-            "net_points",
-        )
+    size = f"{length} seconds", f"{slide} seconds"
+    if length == slide:
+        found = events.groupBy(F.window(EVENT_TIME, *size).alias("window"), "cuisine").agg(*stat_aggregates())
+    else:
+        found = _sum_stats(_stats_by_step(events).withColumn("window", F.window("arrival", *size)))
+    found = found.where(F.col("review_count") > 0)
+    return found.select(window_end_step("window").alias(scope), "cuisine", *STATS_COLUMNS)
+
+
+def _stats_by_step(events: DataFrame, *keys: str) -> DataFrame:
+    """Stats of each arrival step, for windows that overlap: they then share a row
+    for each cuisine of a step, and no review is copied."""
+    step = F.window(EVENT_TIME, "1 second").alias("arrival")
+    return events.groupBy(step, *keys, "cuisine").agg(*stat_aggregates()).where(F.col("review_count") > 0)
+
+
+def _sum_stats(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("window", "cuisine").agg(*[F.sum(c).alias(c) for c in STATS_COLUMNS])
+
+
+def dated_window_stats(
+    events: DataFrame, slices: int, length: int = 4, slide: int = 4, delay_steps: int = 1
+) -> DataFrame:
+    """Streaming cuisine stats per window of review dates, emitted when closed.
+
+    ``events`` have the ``slice`` of their date, from 0 to ``slices`` - 1, besides
+    the step in which they arrived.  A window of slices stays open for
+    ``delay_steps`` more steps; what arrives later does not count in it.
+    """
+    check_window(length, slide)
+    # A window takes what arrived from the first slice on until it closes.
+    reach = max(slices + delay_steps, slide)
+    arrivals = F.window(
+        "arrival", f"{reach} seconds", f"{slide} seconds", f"{(delay_steps - reach) % slide} seconds"
     )
+    end = window_end_step("window") - delay_steps
+    parts = _stats_by_step(events, "slice").withColumn("window", arrivals)
+    # Ticks have no slice.  A plain comparison would let the optimizer drop them
+    # before they move the stream's time.
+    at = F.coalesce("slice", F.lit(-1))
+    covered = at.between(end - (length - 1), end) & (end < slices)
+    return _sum_stats(parts.where(covered)).select(end.alias("end_step"), "cuisine", *STATS_COLUMNS)
 
 
 def windowed_row_counts(
@@ -204,8 +235,9 @@ class LateRowsDropped(RuntimeError):
     """Rows came after the stream's time had passed their windows."""
 
 
-def run_until_caught_up(query: StreamingQuery) -> None:
-    """Wait for an ``availableNow`` query to finish; raise its failure.
+def run_until_caught_up(query: StreamingQuery) -> Counter[str]:
+    """Wait for an ``availableNow`` query to finish; raise its failure.  Returns the
+    sums of the figures that the query observes.
 
     Rows that were dropped for being late are a failure too.  Spark remembers the
     progress of the last ``spark.sql.streaming.numRecentProgressUpdates`` batches
@@ -221,11 +253,16 @@ def run_until_caught_up(query: StreamingQuery) -> None:
     )
     if dropped:
         raise LateRowsDropped(f"{dropped} late rows or partial counts were dropped")
+    observed: Counter[str] = Counter()
+    for progress in query.recentProgress:
+        for row in progress.observedMetrics.values():
+            observed.update({name: value or 0 for name, value in row.asDict().items()})
+    return observed
 
 
 def run_to_end(
     start: Callable[[DataFrame], StreamingQuery], slice_bounds: DataFrame, clock_folder: str
-) -> None:
+) -> Counter[str]:
     """Read a bounded backlog to its end, then close its last windows.
 
     ``start`` starts the query, on one checkpoint, with a stream of clock ticks
@@ -233,9 +270,12 @@ def run_to_end(
     then the last bound's tick lands there and the query runs again.  So the clock
     never runs ahead of the data, however files are paced into batches.  A
     checkpoint closed this way must not be resumed with more rows of the closed
-    steps: they would be late.
+    steps: they would be late.  Returns the sums of the figures that the query
+    observes.
     """
     spark = slice_bounds.sparkSession
+    observed: Counter[str] = Counter()
     for tick in (slice_bounds.limit(0), slice_bounds.orderBy(F.desc("bound_no")).limit(1)):
         tick.write.mode("append").parquet(clock_folder)
-        run_until_caught_up(start(stream_slice_clock(spark, clock_folder)))
+        observed += run_until_caught_up(start(stream_slice_clock(spark, clock_folder)))
+    return observed

@@ -10,10 +10,12 @@ were already committed are not written again.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from platewise.functions.json_lines import step_from_file_name
 from platewise.operators.ranking import DEFAULT_MAX_NEGATIVE_PCT
+from platewise.operators.slicing import assign_slices
 from platewise.sources.review_files import (
     classify_lines,
     invalid_lines,
@@ -23,6 +25,7 @@ from platewise.streaming.jobs import (
     RankClosedWindows,
     RankEachMicroBatch,
     StoreReviews,
+    dated_window_stats,
     start_stream,
     windowed_row_counts,
     windowed_stats,
@@ -71,6 +74,36 @@ def rank_windows(
     return start_stream(stats, checkpoint, foreach_batch=handler, trigger=trigger)
 
 
+def rank_dated_windows(
+    reviews: DataFrame,
+    slice_bounds: DataFrame,
+    clock: DataFrame | None,
+    path: str,
+    checkpoint: str,
+    length: int = 4,
+    slide: int = 4,
+    delay_steps: int = 1,
+    max_negative_pct: float = DEFAULT_MAX_NEGATIVE_PCT,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Rank cuisines within each window of ``length`` slices of review dates,
+    advancing by ``slide``; one partition ``end_step=<n>`` per window.
+
+    A window waits ``delay_steps`` steps for late reviews.  The query observes
+    ``too_late``, how many reviews came after the first window of their date
+    had closed.  Reviews dated outside ``slice_bounds`` are left out.
+    """
+    first_end = F.floor(F.col("slice") / slide) * slide + (slide - 1)
+    dated = assign_slices(reviews, slice_bounds).observe(
+        "late_reviews", F.count_if(F.col("step") > first_end + delay_steps).alias("too_late")
+    )
+    stats = dated_window_stats(
+        step_events(dated, clock, keep=("slice",)), slice_bounds.count() - 1, length, slide, delay_steps
+    )
+    handler = RankClosedWindows(path, "end_step", max_negative_pct, True)
+    return start_stream(stats, checkpoint, foreach_batch=handler, trigger=trigger)
+
+
 def rank_micro_batches(
     reviews: DataFrame,
     path: str,

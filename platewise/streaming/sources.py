@@ -85,27 +85,22 @@ def stream_slice_clock(spark: SparkSession, folder: str, glob: str | None = None
 
 
 def step_events(
-    reviews: DataFrame, clock: DataFrame | None = None, delay_steps: int = 0
+    reviews: DataFrame, clock: DataFrame | None = None, delay_steps: int = 0, keep: tuple[str, ...] = ()
 ) -> DataFrame:
     """Reviews and clock ticks as one event stream with a watermark.
 
-    Columns: step, cuisine, evaluation, points, is_tick, event_time.  Rows
+    Columns: step, cuisine, evaluation, points, those named by ``keep``, is_tick,
+    event_time.  Ticks have a step alone.  Rows
     of a step older than the watermark (``delay_steps`` behind the newest
     step seen) are late and dropped, which cannot happen while every step
     arrives in order.
     """
     rows = reviews.select(
-        "step", "cuisine", "evaluation", "points", F.lit(False).alias("is_tick")
+        "step", "cuisine", "evaluation", "points", *keep, F.lit(False).alias("is_tick")
     )
     if clock is not None:
-        ticks = clock.select(
-            "step",
-            F.lit(None).cast("string").alias("cuisine"),
-            F.lit(None).cast("string").alias("evaluation"),
-            F.lit(None).cast("bigint").alias("points"),
-            F.lit(True).alias("is_tick"),
-        )
-        rows = rows.unionByName(ticks)
+        ticks = clock.select("step", F.lit(True).alias("is_tick"))
+        rows = rows.unionByName(ticks, allowMissingColumns=True)
     return rows.withColumn(EVENT_TIME, step_time("step")).withWatermark(
         EVENT_TIME, f"{int(delay_steps)} seconds"
     )

@@ -74,6 +74,10 @@ PAIRS = {
         streams.rank_cuisines_per_sliding_window,
         streams.RANK_CUISINES_PER_SLIDING_WINDOW_SQL,
     ),
+    "rank_cuisines_per_window_late_rows": (
+        streams.rank_cuisines_per_window_late_rows,
+        streams.RANK_CUISINES_PER_WINDOW_LATE_ROWS_SQL,
+    ),
     "stream_batch_stats": (streams.stream_batch_stats, streams.STREAM_BATCH_STATS_SQL),
     "stream_tumbling_stats": (streams.stream_tumbling_stats, streams.STREAM_TUMBLING_STATS_SQL),
     "stream_sliding_stats": (streams.stream_sliding_stats, streams.STREAM_SLIDING_STATS_SQL),

@@ -12,7 +12,7 @@ from platewise.operators import stats, windows
 from platewise.operators.results import numbered_lines
 from platewise.schemas import REVIEWS, SLICE_BOUNDS
 from platewise.streaming import pipelines
-from platewise.streaming.jobs import LateRowsDropped, RankClosedWindows, run_until_caught_up
+from platewise.streaming.jobs import LateRowsDropped, RankClosedWindows, run_to_end, run_until_caught_up
 from platewise.streaming.sources import stream_review_folder, stream_reviews, stream_slice_clock
 
 # Every review is Positive with 1 point.  Step 0: a, a, b; step 1: a;
@@ -181,6 +181,38 @@ def test_every_step_is_ranked_however_files_are_paced(spark, scratch_dir, files)
     ]
 
 
+@pytest.mark.parametrize("files", [1, 100])
+def test_late_reviews_count_until_their_window_closes(spark, scratch_dir, files):
+    bounds = spark.createDataFrame([(i, None, 10 * i) for i in range(5)], SLICE_BOUNDS)
+    # (cuisine, date, step): windows of two slices that wait for one more step.
+    feed = [
+        [("a", 0, 0), ("a", 40, 0)],  # 40 is out of range
+        [("a", 19, 1), ("b", 20, 1)],  # b's date lies ahead of its step
+        [("a", 5, 2), ("b", 25, 2)],  # a is one step late
+        [("c", 5, 3), ("b", 39, 3)],  # c comes after its window has closed
+        [("b", 30, 4), ("d", 30, 4)],
+    ]
+    for rows in feed:
+        data = [("1", "n", "x", c, d, "Positive", 1, s, None) for c, d, s in rows]
+        spark.createDataFrame(data, REVIEWS).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/in")
+    observed = run_to_end(
+        lambda clock: pipelines.rank_dated_windows(
+            stream_reviews(spark, f"{scratch_dir}/in", max_files_per_trigger=files),
+            bounds,
+            clock,
+            f"{scratch_dir}/out",
+            f"{scratch_dir}/ck",
+            length=2,
+            slide=2,
+        ),
+        bounds.withColumn("bound_no", F.col("bound_no") + 1),
+        f"{scratch_dir}/clock",
+    )
+    rows = spark.read.parquet(f"{scratch_dir}/out").collect()
+    assert sorted((r.end_step, r.cuisine, r.review_count) for r in rows) == [(1, "a", 3), (3, "b", 4)]
+    assert observed["too_late"] == 1
+
+
 def test_dropped_late_rows_are_an_error(spark, scratch_dir):
     land_reviews(spark, f"{scratch_dir}/in", [("a", 9)])
     land_clock(spark, f"{scratch_dir}/clock", [])
