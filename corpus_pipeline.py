@@ -3,6 +3,10 @@
 Each stage works on all documents that the one before it kept.  ``run`` writes
 every stage's result as Parquet to the shared checkpoint folder and reads it
 again, so a lost executor or a restart never reaches back past one stage.
+
+Documents may have further columns of any name; all stages but the last return
+them unchanged.  A null text counts as an empty one, and without documents every
+stage returns none.
 """
 
 from __future__ import annotations
@@ -21,20 +25,26 @@ from platewise.llm.toxicity import fit_toxicity, score_toxicity
 from platewise.session import run_folder
 
 
+def whole(docs: DataFrame) -> DataFrame:
+    """Each document as one value beside its text, so that none of its columns can be
+    taken for one that an operator adds."""
+    return docs.select(F.struct("*").alias("document"), "text")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are likelier clean than toxic."""
     model = fit_toxicity(docs, table(spark, sf_dir, "labels"))
-    return score_toxicity(docs, model).where("toxicity < 0.5").select(docs.columns)
+    return score_toxicity(whole(docs), model, keep=["document"]).where("toxicity < 0.5").select("document.*")
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of at least middling quality."""
-    return score_quality(docs, fit_quality(docs)).where("quality >= 0.5").select(docs.columns)
+    return score_quality(whole(docs), fit_quality(docs), keep=["document"]).where("quality >= 0.5").select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of similar documents, the one with the smallest id.  Documents
-    without words are no one's duplicate."""
+    without words are no one's duplicate; rows of one id stay or go together."""
     groups = similar_classes(docs, shingle_words=5, percent=80)
     extra = groups.where("component_id != doc_id").select("doc_id")
     return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
@@ -42,8 +52,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of which less than a twentieth stands in benchmark items too."""
-    found = find_contamination(docs, table(spark, sf_dir, "benchmark"))
-    return found.where("n_hit = 0 or 20 * n_hit < n_words").select(docs.columns)
+    found = find_contamination(whole(docs), table(spark, sf_dir, "benchmark"), keep=["document"])
+    return found.where("n_hit = 0 or 20 * n_hit < n_words").select("document.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
