@@ -17,13 +17,12 @@ def _outputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_empty_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batches with at least one result line, with their line counts."""
-    return results.non_empty_batches(results.result_lines(_outputs(spark, data_dir)))
+    return results.non_empty_batches(_outputs(spark, data_dir))
 
 
 def number_time_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-empty batches numbered 1, 2, 3... in batch-time order."""
-    lines = results.result_lines(_outputs(spark, data_dir))
-    return results.number_batches(results.non_empty_batches(lines))
+    return results.number_batches(results.non_empty_batches(_outputs(spark, data_dir)))
 
 
 def compact_results(spark: SparkSession, data_dir: str) -> DataFrame:

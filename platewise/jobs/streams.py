@@ -23,19 +23,15 @@ from platewise.schemas import SLICE_BOUNDS
 from platewise.session import run_folder
 from platewise.streaming import pipelines
 from platewise.streaming.jobs import run_to_end, run_until_caught_up
-from platewise.streaming.sources import (
-    stream_review_lines,
-    stream_reviews,
-)
+from platewise.streaming.sources import file_or_folder, stream_review_lines, stream_reviews
 
 
 log = logging.getLogger(__name__)
 
 
 def _reviews(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    folder = f"{data_dir}/reviews.parquet" if files_per_batch else data_dir
-    glob = None if files_per_batch else "reviews.parquet"
-    return stream_reviews(spark, folder, glob, max_files_per_trigger=files_per_batch)
+    path = file_or_folder(f"{data_dir}/reviews.parquet")
+    return stream_reviews(spark, path, max_files_per_trigger=files_per_batch)
 
 
 def _run_to_end(
@@ -46,7 +42,7 @@ def _run_to_end(
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_review_lines(spark, data_dir, "review_lines.parquet")
+    return stream_review_lines(spark, file_or_folder(f"{data_dir}/review_lines.parquet"))
 
 
 def _ranked_steps(

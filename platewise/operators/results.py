@@ -61,9 +61,13 @@ def result_lines(outputs: DataFrame) -> DataFrame:
     )
 
 
-def non_empty_batches(lines: DataFrame) -> DataFrame:
-    """Batches with at least one line, with their line counts."""
-    return lines.groupBy("batch_dir").agg(F.count("*").alias("lines"))
+def non_empty_batches(outputs: DataFrame) -> DataFrame:
+    """Batches with at least one line in their part files, with their line counts."""
+    text = F.col("content")
+    newlines = F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit("")))
+    unended = F.when((text != "") & ~text.endswith("\n"), 1).otherwise(0)
+    counted = part_files(outputs).groupBy("batch_dir").agg(F.sum(newlines + unended).alias("lines"))
+    return counted.where("lines > 0")
 
 
 def number_batches(batches: DataFrame) -> DataFrame:
@@ -79,8 +83,7 @@ def number_batches(batches: DataFrame) -> DataFrame:
 
 def numbered_lines(outputs: DataFrame) -> DataFrame:
     """Every line of every non-empty batch with its batch's time_step."""
-    lines = result_lines(outputs)
-    steps = number_batches(non_empty_batches(lines))
-    return lines.join(steps, on="batch_dir", how="inner").select(
+    steps = number_batches(non_empty_batches(outputs))
+    return result_lines(outputs).join(steps, on="batch_dir", how="inner").select(
         "time_step", "batch_dir", "line_no", "line"
     )

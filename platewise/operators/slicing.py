@@ -20,16 +20,6 @@ def bounds_array(slice_bounds: DataFrame, column: str = "epoch_seconds") -> Colu
     return slice_bounds.select(F.array_sort(F.collect_list(column))).scalar()
 
 
-def slice_count(bounds: Column) -> Column:
-    """Number of slices: one fewer than the bounds."""
-    return F.size(bounds) - F.lit(1)
-
-
-def in_slice_range(date: Column, bounds: Column) -> Column:
-    """``bound 0 <= date < last bound`` (half-open; the last bound is out)."""
-    return (date >= F.element_at(bounds, 1)) & (date < F.element_at(bounds, -1))
-
-
 def slice_index(date: Column, bounds: Column) -> Column:
     """0-based index i with ``bound i <= date < bound i+1``; a date on a
     bound belongs to the slice it starts.  Meaningful inside the range."""

@@ -24,11 +24,6 @@ def valid_reviews(reviews: DataFrame) -> DataFrame:
     return reviews.where(F.col("points").isNotNull())
 
 
-def null_points_count(reviews: DataFrame) -> DataFrame:
-    """One row: how many reviews were set aside for having no points."""
-    return reviews.agg(F.count_if(F.col("points").isNull()).alias("null_points"))
-
-
 def project_measures(reviews: DataFrame) -> DataFrame:
     """The group key and the two measures of every review, unchanged."""
     return reviews.select("cuisine", "evaluation", "points")

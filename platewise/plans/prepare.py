@@ -9,13 +9,7 @@ from platewise.functions.json_lines import encode_review
 from platewise.functions.measures import slice_file_label
 from platewise.operators.grades import graded_reviews
 from platewise.operators.positions import with_positions
-from platewise.operators.slicing import (
-    BOUNDS,
-    in_slice_range,
-    slice_count,
-    slice_index,
-    with_slice_bounds,
-)
+from platewise.operators.slicing import assign_slices
 from platewise.schemas import REVIEW_COLUMNS
 from platewise.sinks.writers import write_lines
 
@@ -31,14 +25,9 @@ def slice_reviews(
 ) -> DataFrame:
     """Reviews inside the slice range with ``step`` (the slice of their date)
     and ``file_label`` (the slice's file name)."""
-    bounds = F.col(BOUNDS)
-    d = F.col("date")
-    return (
-        with_slice_bounds(reviews, slice_bounds)
-        .where(in_slice_range(d, bounds))
-        .withColumn("step", slice_index(d, bounds))
-        .withColumn("file_label", slice_file_label("step", slice_count(bounds), prefix, ext))
-        .drop(BOUNDS)
+    slices = F.lit(slice_bounds.count() - 1)
+    return assign_slices(reviews, slice_bounds, name="step").withColumn(
+        "file_label", slice_file_label("step", slices, prefix, ext)
     )
 
 

@@ -29,6 +29,12 @@ from platewise.sources.review_files import JSON_SUFFIX
 EVENT_TIME = "event_time"
 
 
+def file_or_folder(path: str) -> str:
+    """A pattern that matches ``path`` alone.  A stream reads a folder by its path,
+    but a single file only through a pattern."""
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def stream_files(
     spark: SparkSession,
     folder: str,

@@ -6,6 +6,7 @@ import ast
 
 from pyspark.sql import functions as F
 
+from platewise.operators.positions import with_positions
 from platewise.operators.ranking import rank_cuisines, rank_stats
 from platewise.operators.stats import cuisine_stats
 from platewise.plans.batch import export_ranking_text, ranking_text_lines
@@ -80,6 +81,15 @@ def test_small_sample_is_dropped_for_too_few_reviews(spark):
     assert out.where(F.col("cuisine") == "Thai").count() == 0
 
 
+def test_positions_follow_dates_and_then_every_other_column(spark):
+    rows = [("b", 5), (None, 5), ("a", 9), ("a", 5), ("a", 5), ("z", None)]
+    df = spark.createDataFrame(rows, "name string, date long").repartition(3)
+    found = with_positions(df, ["date", "name"]).orderBy("pos").collect()
+    assert [tuple(r) for r in found] == [
+        ("z", None, 1), (None, 5, 2), ("a", 5, 3), ("a", 5, 4), ("b", 5, 5), ("a", 9, 6),
+    ]
+
+
 def test_empty_input_gives_empty_ranking(spark):
     out = rank_cuisines(reviews_df(spark, []))
     assert out.count() == 0

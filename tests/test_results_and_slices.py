@@ -8,7 +8,7 @@ import json
 from pyspark.sql import functions as F
 
 from platewise.operators.results import non_empty_batches, numbered_lines
-from platewise.plans.consolidate import consolidate_results
+from platewise.plans.consolidate import compact_results, consolidate_results
 from platewise.plans.prepare import prepare_reviews, write_time_slices
 from platewise.schemas import BATCH_OUTPUTS, RESTAURANTS, REVIEWS, SLICE_BOUNDS
 from platewise.sources.tables import read_result_tree
@@ -41,6 +41,16 @@ def test_batches_are_numbered_by_value_and_empty_ones_dropped(spark, scratch_dir
     assert text == "x\ny\ny\n"
 
 
+def test_compact_batches_keep_every_line_in_order(spark, scratch_dir):
+    rows = compact_results(outputs_df(spark), f"{scratch_dir}/compact")
+    assert sorted(tuple(r) for r in rows.collect()) == [
+        ("-12000", 1, "z"), ("-6000", 1, "x"), ("-6000", 2, "y"), ("-6000", 3, "y"),
+    ]
+    assert sorted(p.split("/")[-1] for p in glob.glob(f"{scratch_dir}/compact/batch_dir=*")) == [
+        "batch_dir=-12000", "batch_dir=-6000",
+    ]
+
+
 def test_result_tree_reader_feeds_the_same_lines(spark, scratch_dir):
     root = f"{scratch_dir}/results"
     for batch, name, content in [("-6000", "part-00000", "x\ny\n"), ("-6000", "part-00001", "y\n"), ("-3000", "part-00000", "")]:
@@ -54,7 +64,7 @@ def test_result_tree_reader_feeds_the_same_lines(spark, scratch_dir):
     assert sorted(tuple(r) for r in lines.collect()) == [
         (1, "-6000", 1, "x"), (1, "-6000", 2, "y"), (1, "-6000", 3, "y"),
     ]
-    assert [tuple(r) for r in non_empty_batches(lines.drop("time_step")).collect()] == [("-6000", 3)]
+    assert [tuple(r) for r in non_empty_batches(tree).collect()] == [("-6000", 3)]
 
 
 def bounds_df(spark):

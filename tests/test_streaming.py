@@ -181,6 +181,24 @@ def test_every_step_is_ranked_however_files_are_paced(spark, scratch_dir, files)
     ]
 
 
+def test_stats_counts_and_previews_by_hand(spark, scratch_dir):
+    # Step 0 has 13 cuisines with one review each, step 5 two reviews of one.
+    feed = [(f"c{i:02}", 0) for i in range(13)] + [("a", 5), ("a", 5)]
+    spark.createDataFrame([], REVIEWS).write.parquet(f"{scratch_dir}/reviews.parquet")
+    land_reviews(spark, f"{scratch_dir}/reviews.parquet", feed)
+    no_points = spark.createDataFrame([("1", "n", "x", "a", 0, "Negative", None, 5, None)], REVIEWS)
+    no_points.write.mode("append").parquet(f"{scratch_dir}/reviews.parquet")
+    land_clock(spark, f"{scratch_dir}/slice_bounds.parquet", range(17))
+    shown = streams.preview_top10(spark, scratch_dir).collect()
+    assert sorted((r.step, r["rank"], r.cuisine) for r in shown) == [
+        *((0, i + 1, f"c{i:02}") for i in range(10)), (5, 1, "a"),
+    ]
+    found = streams.stream_batch_stats(spark, scratch_dir).where("step = 5").collect()
+    assert [(r.cuisine, r.review_count, r.negative_count, r.net_points) for r in found] == [("a", 2, 0, 2)]
+    rows = streams.stream_count_by_window(spark, scratch_dir).collect()
+    assert sorted(tuple(r) for r in rows) == [(3, 13), (7, 3)]
+
+
 @pytest.mark.parametrize("files", [1, 100])
 def test_late_reviews_count_until_their_window_closes(spark, scratch_dir, files):
     bounds = spark.createDataFrame([(i, None, 10 * i) for i in range(5)], SLICE_BOUNDS)
