@@ -143,15 +143,17 @@ class QualityModel:
         return 1 / (1 + np.exp(-(hashed_features(texts).astype(np.float64) @ self.weights + self.offset)))
 
 
-def _fit_linear(features: np.ndarray, target: np.ndarray, rounds: int = 400) -> QualityModel:
-    """Logistic regression on soft labels by accelerated gradient steps."""
+def _fit_linear(features: np.ndarray, target: np.ndarray, weight: np.ndarray, rounds: int = 400) -> QualityModel:
+    """Logistic regression on soft labels by accelerated gradient steps; ``weight``
+    says how many rows each one stands for."""
+    share = weight / weight.sum()
     x = np.hstack([features, np.ones((len(features), 1), np.float32)]).astype(np.float32)
     w = last = np.zeros(x.shape[1])
     step = 4 / float((x**2).sum(axis=1).max())
     for k in range(rounds):
         ahead = w + k / (k + 3) * (w - last)
         p = 1 / (1 + np.exp(-(x @ ahead.astype(np.float32)).astype(np.float64)))
-        slope = x.T @ (p - target).astype(np.float32) / max(1, len(x)) + 1e-4 * ahead
+        slope = x.T @ (share * (p - target)).astype(np.float32) + 1e-4 * ahead
         last, w = w, ahead - step * slope
     return QualityModel(w[:-1].copy(), float(w[-1]))
 
@@ -159,26 +161,37 @@ def _fit_linear(features: np.ndarray, target: np.ndarray, rounds: int = 400) ->
 def fit_quality(docs: DataFrame, text: str = "text", most_rows: int = 10_000) -> QualityModel:
     """Fit the scorer to the votes on ``docs``.
 
-    Votes are counted over all documents.  The linear scorer is fitted on about
-    ``most_rows`` of them, chosen by a hash of the text.  Without documents, every
-    text scores 0.5.
+    Votes are counted over all documents with a text.  The linear scorer is fitted
+    on about ``most_rows`` different texts at most, chosen by their hashes.  A text
+    is the likelier chosen the more copies it has, and then weighs as much as its
+    copies in a sample of ``most_rows`` documents.  Without texts, every text scores
+    0.5.
     """
-    voted = annotate(docs.select(text), text, "votes string", lambda: lambda t: [votes(t)], keep=[])
+    texts = docs.select(F.col(text).alias("text")).where("text is not null")
+    voted = annotate(texts, "text", "votes string", lambda: lambda t: [votes(t)], keep=[])
     counts = {r["votes"]: r["n"] for r in voted.groupBy("votes").agg(F.count("*").alias("n")).collect()}
+    if not counts:
+        return QualityModel(np.zeros(BUCKETS + 3 * len(LABELLERS)), 0.0)
     label = posteriors(counts)
-    total = sum(counts.values())
-    part = F.pmod(F.xxhash64(text), F.lit(1_000_000)) < int(min(1.0, most_rows / max(1, total)) * 1_000_000)
+    expected = F.col("copies") * min(1.0, most_rows / sum(counts.values()))
+    hashed = texts.withColumn("hash", F.xxhash64("text"))
+    chosen = (
+        hashed.groupBy("hash")
+        .agg(F.count("*").alias("copies"))
+        .where(F.pmod("hash", F.lit(1 << 40)) < expected * float(1 << 40))
+        .select("hash", F.greatest(expected, F.lit(1.0)).alias("weight"))
+    )
     sample = annotate(
-        docs.select(text).where(part),
-        text,
+        hashed.join(F.broadcast(chosen), "hash").select("text", "weight").distinct(),
+        "text",
         "votes string, features binary",
         lambda: lambda t: [votes(t), [x.tobytes() for x in hashed_features(t)]],
-        keep=[],
+        keep=["weight"],
     ).collect()
     if not sample:
         return QualityModel(np.zeros(BUCKETS + 3 * len(LABELLERS)), 0.0)
     features = np.frombuffer(b"".join(bytes(r["features"]) for r in sample), np.float32).reshape(len(sample), -1)
-    return _fit_linear(features, np.array([label[r["votes"]] for r in sample]))
+    return _fit_linear(features, np.array([label[r["votes"]] for r in sample]), np.array([r["weight"] for r in sample]))
 
 
 def score_quality(

@@ -250,6 +250,16 @@ def test_votes_tell_bad_texts_without_labels():
     assert label[cast[80]] < 0.1 and label[cast[86]] < 0.1
 
 
+def test_scorer_learns_from_few_rows_whatever_is_repeated(spark, monkeypatch):
+    fitted = []
+    monkeypatch.setattr(quality, "_fit_linear", lambda *given: fitted.append(given))
+    texts = [None] * 300 + ["one text that stands everywhere"] * 300 + [f"text number {i}" for i in range(100)]
+    quality.fit_quality(docs(spark, texts), most_rows=40)
+    features, _, weight = fitted[0]
+    assert len(features) < 40
+    assert weight.max() == 30 and (np.sort(weight)[:-1] == 1).all()
+
+
 # Insults and their disguises are made up for the test.
 def test_disguised_words_are_restored(spark):
     model = toxicity.letter_model(docs(spark, ["the idiot and the stupid loser", "an idiot stood still"] * 5))
