@@ -1,15 +1,18 @@
 """Toxicity scores that see through disguised words.
 
-Words are disguised with look-alike digits and signs, repeated letters, or a
-space after each letter.  Each such word is taken as the noisy form of a plain
-one: all readings of its characters form a lattice, and the Viterbi algorithm
-finds the likeliest path under a model of the corpus's letter triples.  The
+Words are disguised with look-alike digits and signs, repeated letters, signs
+between their parts, or gaps between their letters.  Each such word is taken as
+the noisy form of a plain one: all readings of its characters form a lattice, and
+the Viterbi algorithm finds the likeliest paths under a model of the corpus's
+letter triples.  The
 plain words of a text, with their beginnings, are then looked up in a lexicon
 learned from labelled documents.
 """
 
 from __future__ import annotations
 
+import itertools
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -41,6 +44,12 @@ _SIGN[[ord(c) for c in "0123456789@$!|+*"]] = True
 #: Words that may hold signs.
 _SIGNED = ALPHANUMERIC.copy()
 _SIGNED[[ord(c) for c in "@$!|+*"]] = 1
+_LINK = np.zeros(256, bool)
+_LINK[[ord(c) for c in "-_."]] = True
+_UNLINK = str.maketrans("", "", "-_.")
+_REPEATED = re.compile(r"(\w)\1+")
+#: Words of one letter, which may stand before a spaced word.
+_ONE_LETTER = "aeiouy"
 
 
 def _triples(texts: pa.Array) -> np.ndarray:
@@ -69,58 +78,123 @@ def letter_model(docs: DataFrame, text: str = "text") -> np.ndarray:
     return np.log(counts / counts.sum(axis=2, keepdims=True))
 
 
-def restore(word: str, model: np.ndarray) -> str:
-    """The likeliest plain word behind ``word``."""
+def _likeliest(word: str, model: np.ndarray) -> list[tuple[float, str]]:
+    """The likeliest plain word, with its score, for each number of double letters.
+
+    A repeated character stands for one letter or for two.  Fewer letters always
+    score higher, so words with none, one, two, and three or more double letters do
+    not compete.
+    """
     runs: list[tuple[str, int]] = []
     for c in word.lower():
         if runs and runs[-1][0] == c:
             runs[-1] = (c, runs[-1][1] + 1)
         else:
             runs.append((c, 1))
-    paths = {(0, 0): (0.0, "")}
+    # A path is its last option and the path before it.
+    paths: dict[tuple[int, int, int], tuple[float, tuple | None]] = {(0, 0, 0): (0.0, None)}
     for c, n in [*runs, (" ", 1)]:
-        options = READINGS.get(c, (c,))
-        options = {x * k for x in options for k in ((1, 2) if n > 2 else (n,))}
-        after: dict[tuple[int, int], tuple[float, str]] = {}
-        for (a, b), (score, text) in paths.items():
+        times = (1, 2) if n > 2 or (n == 2 and c != "!") else (n,)
+        options = {x * k for x in READINGS.get(c, (c,)) for k in times}
+        after: dict[tuple[int, int, int], tuple[float, tuple | None]] = {}
+        for (a, b, double), (score, path) in paths.items():
             for option in options:
                 x, y, total = a, b, score if option else score - 6.0
                 for letter in option:
                     z = int(_LETTER[ord(letter)]) if letter.isascii() else 0
                     total += model[x, y, z]
                     x, y = y, z
-                if (x, y) not in after or total > after[x, y][0]:
-                    after[x, y] = (total, text + option)
+                state = (x, y, min(3, double + (len(option) > 1)))
+                if state not in after or total > after[state][0]:
+                    after[state] = (total, (option, path))
         paths = after
-    return max(paths.values())[1].strip()
+    best: dict[int, tuple[float, tuple | None]] = {}
+    for (_, _, double), found in paths.items():
+        if double not in best or found[0] > best[double][0]:
+            best[double] = found
+    out = []
+    for score, path in best.values():
+        options = []
+        while path:
+            option, path = path
+            options.append(option)
+        out.append((score, "".join(reversed(options)).strip()))
+    return out
+
+
+def restore(word: str, model: np.ndarray) -> str:
+    """The likeliest plain word behind ``word``."""
+    return max(_likeliest(word, model))[1]
+
+
+def readings(word: str, model: np.ndarray) -> list[str]:
+    """The plain words that may stand behind ``word``, other than itself.  Exclamation
+    marks at its end are letters or mere emphasis."""
+    joined = word.lower().translate(_UNLINK)
+    parts = _REPEATED.split(joined)
+    if joined.isalpha() and len(parts) <= 5:  # so few readings that none need be chosen
+        every = itertools.product(*[(x, x + x) if i % 2 else (x,) for i, x in enumerate(parts)])
+        return sorted({"".join(x) for x in every} - {word.lower()})
+    found = {x for form in {word, word.rstrip("!")} for _, x in _likeliest(form, model)}
+    return sorted(found - {word.lower()})
+
+
+def _runs(joined: np.ndarray) -> list[tuple[int, int]]:
+    """First and last place of each run of places that are joined to the next."""
+    edges = np.flatnonzero(np.diff(np.concatenate(([False], joined, [False])).astype(np.int8)))
+    return list(zip(edges[::2].tolist(), edges[1::2].tolist()))
 
 
 def disguised(texts: pa.Array) -> list[tuple[int, str]]:
-    """(row, word) of what may be a disguised word: one with a sign before a
-    letter or at its end, one with a letter three times in a row, and four or more
-    single characters in a row with one separator between each."""
+    """(row, word) of what may be a disguised word, each once a row:
+
+    * a word with a letter twice in a row, or with a sign before a letter or, but for
+      exclamation marks and signs in threes, at its end;
+    * two or three parts linked by hyphens, underscores or full stops, and the whole
+      of a longer chain;
+    * three or more single characters in a row, whatever stands between them.
+    """
     words = split_words(texts, _SIGNED, with_ends=True)
     if not len(words.starts):
         return []
     data, starts, ends = LOWER[words.data], words.starts, words.ends
     letter, sign = _LETTER[data] > 0, _SIGN[data]
+    rows = np.repeat(np.arange(len(texts)), np.diff(words.first))
+    size = ends - starts
     flags = np.zeros(len(data), bool)
     flags[:-1] = sign[:-1] & letter[1:]
-    flags[2:] |= letter[2:] & (data[2:] == data[1:-1]) & (data[1:-1] == data[:-2])
+    flags[1:] |= letter[1:] & (data[1:] == data[:-1])
+    flags[starts] &= sign[starts]  # the letter before is another word's
     odd = np.add.reduceat(flags.astype(np.int64), starts) > 0
-    long = ends - starts > 2
-    odd |= long & sign[ends - 1] & (data[ends - 1] != ord("!")) & letter[np.maximum(ends - 2, 0)]
-    odd &= long
-    rows = np.searchsorted(words.first, np.arange(len(starts)), "right") - 1
+    last = np.maximum.accumulate(np.where(data != ord("!"), np.arange(len(data)), 0))[ends - 1]
+    thrice = (last - starts > 1) & (data[last] == data[last - 1]) & (data[last] == data[last - 2])
+    lettered = np.add.reduceat(letter.astype(np.int64), starts) > 0
+    odd |= lettered & (last > starts) & sign[last] & ~thrice
+    odd = np.flatnonzero(odd & (size > 2))
+    _, once = np.unique(mix(words.hashes[odd] ^ mix(rows[odd].astype(np.uint64) + np.uint64(1))), return_index=True)
+    odd = odd[np.sort(once)]
     text = words.data.tobytes()
     found = [(r, text[a:b].decode()) for r, a, b in zip(rows[odd].tolist(), starts[odd].tolist(), ends[odd].tolist())]
-    size = ends - starts
+
+    same_row = rows[1:] == rows[:-1]
+    links = np.concatenate(([0], np.cumsum(_LINK[data])))
+    gap = starts[1:] - ends[:-1]
+    linked = same_row & (gap > 0) & (links[starts[1:]] - links[ends[:-1]] == gap)
+    chains = set()
+    for a, b in _runs(linked):
+        parts = [(i, j) for i in range(a, b) for j in range(i + 1, min(i + 2, b) + 1)]
+        for i, j in {*parts, (a, b)}:
+            if lettered[i : j + 1].any() and (size[i : j + 1] > 1).any():
+                chains.add((int(rows[a]), text[starts[i] : ends[j]].decode()))
+    found += sorted(chains)
+
     single = (size == 1) | ((size == 2) & (data[ends - 1] == ord("!")))
-    joined = single[:-1] & single[1:] & (starts[1:] - ends[:-1] == 1) & (rows[1:] == rows[:-1])
-    edges = np.flatnonzero(np.diff(np.concatenate(([False], joined, [False])).astype(np.int8)))
-    for a, b in zip(edges[::2].tolist(), edges[1::2].tolist()):
-        if b - a >= 3:
-            found.append((int(rows[a]), bytes(data[starts[a : b + 1]]).decode()))
+    for a, b in _runs(single[:-1] & single[1:] & same_row):
+        spaced = bytes(data[starts[a : b + 1]]).decode()
+        if len(spaced) > 2:
+            found.append((int(rows[a]), "-".join(spaced)))
+        if len(spaced) > 3 and spaced[0] in _ONE_LETTER:
+            found.append((int(rows[a]), "-".join(spaced[1:])))
     return found
 
 
@@ -138,13 +212,13 @@ class Reader:
 
     def __init__(self, model: np.ndarray):
         self._model = model
-        self._restored: dict[str, str] = {}
+        self._restored: dict[str, list[str]] = {}
 
-    def _restore(self, word: str) -> str:
+    def _restore(self, word: str) -> list[str]:
         if word not in self._restored:
             if len(self._restored) > 500_000:
                 self._restored.clear()
-            self._restored[word] = restore(word, self._model)
+            self._restored[word] = readings(word, self._model)
         return self._restored[word]
 
     def units(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray]]]:
@@ -153,9 +227,9 @@ class Reader:
         words = split_words(texts, ALPHANUMERIC, with_ends=True)
         _, place, which = np.unique(words.hashes, return_index=True, return_inverse=True)
         yield np.repeat(np.arange(len(texts)), np.diff(words.first)), which, _units(words, place)
-        found = disguised(texts)
+        found = [(r, x) for r, w in disguised(texts) for x in self._restore(w)]
         if found:
-            plain = split_words(pa.array([self._restore(w) for _, w in found]), ALPHANUMERIC, with_ends=True)
+            plain = split_words(pa.array([x for _, x in found]), ALPHANUMERIC, with_ends=True)
             rows = np.array([r for r, _ in found])[np.searchsorted(plain.first, np.arange(len(plain.hashes)), "right") - 1]
             every = np.arange(len(plain.hashes))
             yield rows, every, _units(plain, every)

@@ -267,6 +267,21 @@ def test_disguised_words_are_restored(spark):
     assert [(row, toxicity.restore(word, model)) for row, word in found] == [(0, "idiot"), (1, "stupid"), (2, "loser")]
 
 
+# Insults and their disguises are made up for the test.
+@pytest.mark.parametrize(
+    ("text", "plain"),
+    [
+        ("so stuupid", "stupid"), ("an id-iot", "idiot"), ("an id.iot.", "idiot"), ("you_are_an_id_iot", "idiot"),
+        ("a r a t", "rat"), ("r a t", "rat"), ("a s  c  u  m", "scum"), ("s - c - u - m", "scum"),
+        ("an a$$!", "ass"), ("an asshoole", "asshole"), ("a stuupid-looking one", "stupid"),
+    ],
+)
+def test_no_disguise_hides_a_word(spark, text, plain):
+    reader = toxicity.Reader(toxicity.letter_model(docs(spark, ["stupid idiot rat scum ass asshole"])))
+    wanted = toxicity.split_words(pa.array([plain]), toxicity.ALPHANUMERIC).hashes[0]
+    assert any(wanted in units[0] for _, _, units in reader.units(pa.array([text])))
+
+
 def test_toxic_documents_score_higher_when_held_out(spark):
     rnd = random.Random(2)
     plain = lambda: " ".join(rnd.choice(["river", "stone", "under", "light", "seven"]) for _ in range(30))
