@@ -44,10 +44,17 @@ def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of similar documents, the one with the smallest id.  Documents
-    without words are no one's duplicate; rows of one id stay or go together."""
-    groups = similar_classes(docs, shingle_words=5, percent=80)
-    extra = groups.where("component_id != doc_id").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    without words are no one's duplicate.  Ids may be null or repeated: every row has
+    a number of its own, stored so that it stays the same."""
+    folder = run_folder(spark, "numbered")
+    numbered = docs.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row"))
+    numbered.write.parquet(folder)
+    numbered = spark.read.schema(numbered.schema).parquet(folder)
+    groups = similar_classes(numbered, key="row", text="document.text", shingle_words=5, percent=80)
+    doc_id = F.col("document.doc_id")
+    order = F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), "row")
+    first = groups.join(numbered.select("row", order.alias("order")), "row").groupBy("component_id").agg(F.min("order").alias("order"))
+    return numbered.join(first.select("order.row"), "row", "left_semi").select("document.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

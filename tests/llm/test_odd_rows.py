@@ -99,3 +99,11 @@ def test_stages_keep_the_columns_of_odd_documents(spark, request, folder):
         assert [r["values"] for r in extra] in ([], [["extra"]]), name
     name, pack = corpus_pipeline.STAGES[-1]
     assert sorted({r[0] for r in pack(spark, docs, folder).select("doc_id").collect()}) == before
+
+
+def test_one_row_of_each_text_stays_whatever_its_id(spark):
+    one, two, three = (" ".join(f"{c}{i}" for i in range(30)) for c in "abc")
+    rows = [(4, one), (1, one), (1, one), (None, one), (None, two), (None, two), (2, three), (2, one), (3, None), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(1, one), (None, two), (2, three), (3, None), (3, None)], key=str)
