@@ -215,6 +215,24 @@ def test_licences_are_found_anywhere(spark):
     assert found == {(2, "Apache-2.0"), (3, "MIT")}
 
 
+def test_related_licences_are_told_apart(spark):
+    terms = "You can redistribute it under the terms of the GNU {} General Public License as published"
+    shared = "This work is licensed under a Creative Commons {} 4.0 International License."
+    grant = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+    texts = [
+        terms.format("Affero"),
+        terms.format("Lesser"),
+        terms.format(""),
+        shared.format("Attribution"),
+        shared.format("Attribution-ShareAlike"),
+        grant + ".",
+        grant + ", provided that the above copyright notice and this permission notice appear in all copies.",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+    ]
+    found = {(r.doc_id, r.license) for r in find_licenses(docs(spark, texts)).collect()}
+    assert found == {(0, "AGPL-3.0"), (1, "LGPL"), (3, "CC-BY-4.0"), (4, "CC-BY-SA-4.0"), (6, "ISC"), (7, "CC0-1.0")}
+
+
 def test_archives_round_trip(spark, scratch_dir):
     pages = [
         (5, "http://b.example/1", "<p>\r\n\r\nWARC/1.1\r\nsame</p>"),
