@@ -17,6 +17,7 @@ from platewise.llm.fingerprints import neighbour_fingerprints
 from platewise.llm.licenses import find_licenses
 from platewise.llm.packing import pack_documents
 from platewise.llm.quality import fit_quality, score_quality
+from platewise.llm.secrets import SHAPES, find_secrets
 from platewise.llm.sharding import assign_shards, shard_of
 from platewise.llm.similar_sets import similar_classes
 from platewise.llm.toxicity import fit_toxicity, score_toxicity
@@ -130,3 +131,22 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return pack_documents(table(spark, data_dir, "documents"), tokenizer)
+
+
+def secret_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many secrets of each known shape each document holds, and where all its
+    secrets lie, as kind:start:end."""
+    found = find_secrets(table(spark, data_dir, "documents"), keep=["doc_id"])
+
+    def listed(secrets):
+        return F.array_join(F.transform(secrets, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+    def of_kinds(*kinds):
+        return F.filter("secrets", lambda x: x["kind"].isin(*kinds))
+
+    return found.select(
+        "doc_id",
+        *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in SHAPES],
+        F.sha2(listed(of_kinds(*SHAPES)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )

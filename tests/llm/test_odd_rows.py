@@ -23,7 +23,7 @@ WORDS = "one two three four five six seven eight nine ten eleven twelve thirteen
 TEXTS = [None, "", " \n ", "word", "é \U0001f600", LONG, LONG, WORDS, WORDS, "!" * 500, None]
 DOCUMENT_JOBS = [
     jobs.licensed_documents, jobs.rated_documents, jobs.similar_documents, jobs.toxic_documents,
-    jobs.contaminated_documents, jobs.fingerprinted_documents, jobs.sharded_documents, jobs.packed_documents,
+    jobs.contaminated_documents, jobs.fingerprinted_documents, jobs.sharded_documents, jobs.packed_documents, jobs.secret_documents,
 ]
 PAGE_JOBS = [jobs.judge_pages, jobs.archived_pages]
 
