@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platewise.llm.collocations import find_collocations
 from platewise.llm.contamination import find_contamination
 from platewise.llm.fingerprints import neighbour_fingerprints
 from platewise.llm.licenses import find_licenses
@@ -150,3 +151,8 @@ def secret_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kinds(*SHAPES)), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
     )
+
+
+def collocated_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases of 2 to 4 words that most belong together."""
+    return find_collocations(table(spark, data_dir, "documents"))

@@ -16,7 +16,7 @@ PAGES = "page_id long, url string, html string"
 #: Names that the jobs use for columns of their own, and one in another case.
 CLASHING = (
     "Toxicity", "quality", "votes", "n_words", "n_hit", "item_ids", "n_shingles", "component_id", "set", "id", "x",
-    "shard", "slot", "piece", "length", "rank", "lower", "shingles", "fingerprint", "run", "digest", "node", "host", "rule",
+    "shard", "slot", "piece", "length", "rank", "lower", "shingles", "fingerprint", "run", "digest", "node", "host", "rule", "phrase", "words", "secrets",
 )
 LONG = "a long text goes on and on " * 20_000
 WORDS = "one two three four five six seven eight nine ten eleven twelve thirteen fourteen"
