@@ -12,10 +12,12 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -79,31 +81,41 @@ def count_equal(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.nd
     return keys[first], np.add.reduceat(counts, first)
 
 
-class Survivors:
-    """Marks of the runs that may be frequent: a fixed number of bits, to which runs go
-    by their hash.  It may let others pass, but never holds back a marked one."""
+@dataclass(frozen=True)
+class Marks:
+    """A fixed number of bits for each partition, to which its runs go by their hash."""
 
-    def __init__(self, partitions: int, filter_bytes: int):
-        self.partitions = partitions
-        self.slots = max(8, filter_bytes * 8 // partitions // 8 * 8)
-        self.bits = np.zeros(partitions * self.slots // 8, np.uint8)
+    partitions: int
+    slots: int
 
     def part(self, keys: np.ndarray) -> np.ndarray:
-        return (keys >> np.uint64(32)) % np.uint64(self.partitions)
+        return ((keys >> np.uint64(32)) % np.uint64(self.partitions)).astype(np.int64)
+
+    def slot(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys & np.uint64(0xFFFFFFFF)) % np.uint64(self.slots)).astype(np.int64)
 
-    def marks(self, keys: np.ndarray) -> bytes:
-        """The bits of one partition's keys."""
+    def of(self, keys: np.ndarray) -> bytes:
+        """The bits of one partition's keys, compressed."""
         own = np.zeros(self.slots, bool)
-        own[(keys & np.uint64(0xFFFFFFFF)) % np.uint64(self.slots)] = True
-        return np.packbits(own, bitorder="little").tobytes()
+        own[self.slot(keys)] = True
+        return zlib.compress(np.packbits(own, bitorder="little").tobytes(), 1)
+
+
+class Survivors:
+    """The runs that may be frequent, as marks of all partitions.  It may let others
+    pass, but never holds back a marked one."""
 
-    def set_part(self, part: int, marks: bytes) -> None:
-        size = self.slots // 8
-        self.bits[part * size : (part + 1) * size] = np.frombuffer(marks, np.uint8)
+    def __init__(self, marks: Marks, bits: dict[int, bytes]):
+        self.marks, self.bits = marks, bits
+        self._whole: np.ndarray | None = None
 
     def hold(self, keys: np.ndarray) -> np.ndarray:
-        place = self.part(keys) * np.uint64(self.slots) + (keys & np.uint64(0xFFFFFFFF)) % np.uint64(self.slots)
-        return (self.bits[(place >> np.uint64(3)).astype(np.int64)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 > 0
+        if self._whole is None:
+            none = bytes(self.marks.slots // 8)
+            parts = (zlib.decompress(self.bits[i]) if i in self.bits else none for i in range(self.marks.partitions))
+            self._whole = np.frombuffer(b"".join(parts), np.uint8)
+        place = self.marks.part(keys) * self.marks.slots + self.marks.slot(keys)
+        return (self._whole[place >> 3] >> (place & 7).astype(np.uint8)) & 1 > 0
 
 
 class Runs:
@@ -132,7 +144,7 @@ class Runs:
         at = np.flatnonzero(cuts[size - 1 :] == cuts[:n])
         return at, mix(window_hashes(self.words.hashes, size)[at] ^ self.seed[at] ^ np.uint64(size))
 
-    def surviving(self, size: int, known: dict[int, Survivors]) -> tuple[np.ndarray, np.ndarray]:
+    def surviving(self, size: int, known: dict[int, Broadcast]) -> tuple[np.ndarray, np.ndarray]:
         """Runs of which all parts of a known number of words survived."""
         at, keys = self.of(size)
         for part, survivors in known.items():
@@ -140,7 +152,7 @@ class Runs:
                 continue
             places, hashes = (at, keys) if part == size else self.of(part)
             alive = np.zeros(len(self.words.hashes) + 1, np.int64)
-            alive[places] = survivors.hold(hashes)
+            alive[places] = survivors.value.hold(hashes)
             alive = np.concatenate(([0], np.cumsum(alive)))
             n = size - part + 1
             keep = alive[at + n] - alive[at] == n
@@ -161,12 +173,11 @@ class Runs:
         return pc.binary_slice(held, 0, -1).cast(pa.large_string()).cast(pa.string())
 
 
-def _survivors(texts: DataFrame, sizes: tuple[int, ...], known: dict[int, Survivors], least: int, filter_bytes: int) -> dict[int, Survivors]:
-    """Marks of all runs of ``sizes`` words that occur ``least`` times or more."""
+def _survivors(texts: DataFrame, sizes: tuple[int, ...], known: dict[int, Broadcast], least: int, filter_bytes: int) -> dict[int, Broadcast]:
+    """The survivors among all runs of ``sizes`` words that occur ``least`` times or more."""
     spark = texts.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    empty = Survivors(partitions, filter_bytes)
-    held = spark.sparkContext.broadcast(known)
+    marks = Marks(partitions, max(8, filter_bytes // partitions * 8))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each partition's runs, packed.  A row without runs goes before, to tell the
@@ -177,7 +188,7 @@ def _survivors(texts: DataFrame, sizes: tuple[int, ...], known: dict[int, Surviv
         def packed() -> pa.RecordBatch:
             keys = np.concatenate([np.zeros(0, np.uint64), *new])
             keys, counts = count_equal(keys, np.ones(len(keys), np.int64))
-            part = empty.part(keys).astype(np.int64)
+            part = marks.part(keys)
             order = np.argsort(part, kind="stable")
             keys, counts = keys[order], counts[order].astype(np.uint32)
             cut = np.searchsorted(part[order], np.arange(partitions + 1))
@@ -189,7 +200,7 @@ def _survivors(texts: DataFrame, sizes: tuple[int, ...], known: dict[int, Surviv
         for batch in batches:
             for part in blocks(batch, "text"):
                 runs = Runs(part)
-                new += [runs.surviving(n, held.value)[1] for n in sizes]
+                new += [runs.surviving(n, known)[1] for n in sizes]
                 size += sum(map(len, new[-len(sizes) :]))
                 if size > _HELD:
                     yield packed()
@@ -204,7 +215,7 @@ def _survivors(texts: DataFrame, sizes: tuple[int, ...], known: dict[int, Surviv
 
         def marked() -> pa.RecordBatch:
             keys = (summary or Summary(1)).frequent(least)
-            return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([empty.marks(keys)], pa.binary())], names=["part", "marks"])
+            return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([marks.of(keys)], pa.binary())], names=["part", "marks"])
 
         for batch in batches:
             for at, more, keys, counts in zip(*(batch.column(i) for i in range(4))):
@@ -222,9 +233,9 @@ def _survivors(texts: DataFrame, sizes: tuple[int, ...], known: dict[int, Surviv
 
     counted = texts.mapInArrow(count, "part int, mass long, keys binary, counts binary")
     dealt = counted.repartitionById(partitions, "part").sortWithinPartitions("part", F.desc("mass"))
-    for row in dealt.mapInArrow(thin, "part int, marks binary").toLocalIterator():  # filter_bytes in all
-        empty.set_part(row["part"], row["marks"])
-    return {size: empty for size in sizes}
+    found = dealt.mapInArrow(thin, "part int, marks binary").collect()  # about filter_bytes at most
+    survivors = spark.sparkContext.broadcast(Survivors(marks, {r["part"]: bytes(r["marks"]) for r in found}))
+    return {size: survivors for size in sizes}
 
 
 def _rows(part: np.ndarray, mass, keys: list, counts: list) -> pa.RecordBatch:
@@ -245,10 +256,9 @@ def count_frequent_phrases(
     work in a very large corpus and changes no result.
     """
     texts = docs.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.col(text).alias("text"))
-    known: dict[int, Survivors] = {}
+    known: dict[int, Broadcast] = {}
     for sizes in [(1,), (2,), tuple(range(3, most_words + 1))][:most_words]:
         known |= _survivors(texts, sizes, known, least, filter_bytes)
-    held = docs.sparkSession.sparkContext.broadcast(known)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -258,7 +268,7 @@ def count_frequent_phrases(
                 words = np.bincount(runs.lang, minlength=len(names))
                 yield pa.RecordBatch.from_arrays([names, pa.nulls(len(names), pa.string()), pa.array(words)], names=["lang", "phrase", "n"])
                 for size in range(1, most_words + 1):
-                    at, keys = runs.surviving(size, held.value)
+                    at, keys = runs.surviving(size, known)
                     _, first, n = np.unique(keys, return_index=True, return_counts=True)
                     if len(first):
                         found = [names.take(pa.array(runs.lang[at[first]])), runs.phrases(at[first], size), pa.array(n)]
