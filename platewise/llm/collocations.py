@@ -89,7 +89,8 @@ class Marks:
     slots: int
 
     def part(self, keys: np.ndarray) -> np.ndarray:
-        return ((keys >> np.uint64(32)) % np.uint64(self.partitions)).astype(np.int64)
+        """The partition of each key: of keys in order, partitions are in order too."""
+        return ((keys >> np.uint64(32)) * np.uint64(self.partitions) >> np.uint64(32)).astype(np.int64)
 
     def slot(self, keys: np.ndarray) -> np.ndarray:
         return ((keys & np.uint64(0xFFFFFFFF)) % np.uint64(self.slots)).astype(np.int64)
@@ -186,12 +187,10 @@ def _survivors(texts: DataFrame, sizes: tuple[int, ...], known: dict[int, Broadc
         masses = np.zeros(partitions, np.int64)
 
         def packed() -> pa.RecordBatch:
-            keys = np.concatenate([np.zeros(0, np.uint64), *new])
-            keys, counts = count_equal(keys, np.ones(len(keys), np.int64))
-            part = marks.part(keys)
-            order = np.argsort(part, kind="stable")
-            keys, counts = keys[order], counts[order].astype(np.uint32)
-            cut = np.searchsorted(part[order], np.arange(partitions + 1))
+            keys = np.sort(np.concatenate([np.zeros(0, np.uint64), *new]))
+            first = np.flatnonzero(np.concatenate((keys[:1] == keys[:1], keys[1:] != keys[:-1])))
+            counts, keys = np.diff(first, append=len(keys)).astype(np.uint32), keys[first]
+            cut = np.searchsorted(marks.part(keys), np.arange(partitions + 1))
             some = np.flatnonzero(np.diff(cut))
             masses[some] += np.add.reduceat(counts.astype(np.int64), cut[some]) if len(some) else 0
             return _rows(some, 0, [keys[cut[i] : cut[i + 1]].tobytes() for i in some], [counts[cut[i] : cut[i + 1]].tobytes() for i in some])
