@@ -43,7 +43,7 @@ class Summary:
 
     def __init__(self, capacity: int):
         self.capacity, self.lost = capacity, 0
-        self.keys, self.counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.keys, self.counts = np.zeros(0, np.uint32), np.zeros(0, np.int64)
         self._new: list[tuple[np.ndarray, np.ndarray]] = []
         self._size = 0
 
@@ -181,7 +181,8 @@ def _survivors(texts: DataFrame, sizes: tuple[int, ...], known: dict[int, Broadc
     marks = Marks(partitions, max(8, filter_bytes // partitions * 8))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each partition's runs, packed.  A row without runs goes before, to tell the
+        """Each partition's runs, packed.  The lower half of a hash does: two runs that
+        share it can only be taken for a more frequent one.  A row without runs goes before, to tell the
         partition how many occurrences will come."""
         new: list[np.ndarray] = []
         masses = np.zeros(partitions, np.int64)
@@ -191,9 +192,9 @@ def _survivors(texts: DataFrame, sizes: tuple[int, ...], known: dict[int, Broadc
             first = np.flatnonzero(np.concatenate((keys[:1] == keys[:1], keys[1:] != keys[:-1])))
             counts, keys = np.diff(first, append=len(keys)).astype(np.uint32), keys[first]
             cut = np.searchsorted(marks.part(keys), np.arange(partitions + 1))
-            some = np.flatnonzero(np.diff(cut))
+            some, lower = np.flatnonzero(np.diff(cut)), keys.astype(np.uint32)
             masses[some] += np.add.reduceat(counts.astype(np.int64), cut[some]) if len(some) else 0
-            return _rows(some, 0, [keys[cut[i] : cut[i + 1]].tobytes() for i in some], [counts[cut[i] : cut[i + 1]].tobytes() for i in some])
+            return _rows(some, 0, [lower[cut[i] : cut[i + 1]].tobytes() for i in some], [counts[cut[i] : cut[i + 1]].tobytes() for i in some])
 
         size = 0
         for batch in batches:
@@ -226,7 +227,7 @@ def _survivors(texts: DataFrame, sizes: tuple[int, ...], known: dict[int, Broadc
                     mass += more.as_py()
                     continue
                 summary = summary or Summary(mass // least + 1)
-                summary.add(np.frombuffer(keys.as_buffer(), np.uint64), np.frombuffer(counts.as_buffer(), np.uint32).astype(np.int64))
+                summary.add(np.frombuffer(keys.as_buffer(), np.uint32), np.frombuffer(counts.as_buffer(), np.uint32).astype(np.int64))
         if part is not None:
             yield marked()
 
