@@ -35,6 +35,11 @@ BEGINNINGS = (4, 5, 6, 7)
 #: Labelled toxic documents in which a lexicon entry stands at least.
 LEAST_DOCUMENTS = 4
 _NONE = -8.0
+#: Text taken at once, restored words remembered and units held before they are counted:
+#: what bounds a task's memory.
+_BLOCK_BYTES = 1 << 18
+_REMEMBERED = 100_000
+_HELD = 1_000_000
 
 _LETTER = np.zeros(256, np.int64)
 _LETTER[97:123] = np.arange(1, 27)
@@ -65,7 +70,7 @@ def letter_model(docs: DataFrame, text: str = "text") -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(27**3, np.int64)
         for batch in batches:
-            for part in blocks(batch, text):
+            for part in blocks(batch, text, size=_BLOCK_BYTES):
                 total += np.bincount(_triples(part.column(text)), minlength=27**3)
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["triple", "n"])
@@ -216,7 +221,7 @@ class Reader:
 
     def _restore(self, word: str) -> list[str]:
         if word not in self._restored:
-            if len(self._restored) > 500_000:
+            if len(self._restored) > _REMEMBERED:
                 self._restored.clear()
             self._restored[word] = readings(word, self._model)
         return self._restored[word]
@@ -279,7 +284,7 @@ def _count_units(text: str, letters: np.ndarray, entries: np.ndarray | None):
             return pa.RecordBatch.from_arrays([pa.array(unit.view(np.int64)), pa.array(count)], names=["unit", "n"])
 
         for batch in batches:
-            for part in blocks(batch, text):
+            for part in blocks(batch, text, size=_BLOCK_BYTES):
                 pairs = []
                 for rows, which, units in reader.units(part.column(text)):
                     for unit in units:
@@ -290,7 +295,7 @@ def _count_units(text: str, letters: np.ndarray, entries: np.ndarray | None):
                 _, once = np.unique(mix(unit ^ mix(row + np.uint64(1))), return_index=True)
                 held.append(unit[once])
                 n += len(once)
-                if n > 4_000_000:
+                if n > _HELD:
                     yield counted()
                     held, n = [], 0
         yield counted()
@@ -350,7 +355,7 @@ def fit_toxicity(
             reader = Reader(held.value.letters)
             return lambda texts: [held.value.strongest(reader, texts)[0]]
 
-        found = annotate(rows.where(F.col("toxic") == value), text, "x double", derive, keep=[])
+        found = annotate(rows.where(F.col("toxic") == value), text, "x double", derive, keep=[], block_bytes=_BLOCK_BYTES)
         points += [(F.round("x", 1), value, found)]
     table = [(r["x"], value, r["n"]) for x, value, found in points for r in found.groupBy(x.alias("x")).agg(F.count("*").alias("n")).collect()]
     slope, offset = _fit_line(np.array(table, np.float64).reshape(-1, 3))
@@ -386,4 +391,4 @@ def score_toxicity(
         reader = Reader(held.value.letters)
         return lambda texts: [held.value.scores(reader, texts)]
 
-    return annotate(docs, text, "toxicity double", derive, keep=keep)
+    return annotate(docs, text, "toxicity double", derive, keep=keep, block_bytes=_BLOCK_BYTES)

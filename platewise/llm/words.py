@@ -128,13 +128,13 @@ def prefix_hashes(words: Words, kinds: np.ndarray, which: np.ndarray, sizes: tup
     return [mix((sums[np.minimum(start + k, end)] - sums[start]) * down[start]) for k in sizes]
 
 
-def blocks(batch: pa.RecordBatch, *columns: str) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows with about ``BLOCK_BYTES`` of text each, so
+def blocks(batch: pa.RecordBatch, *columns: str, size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows with about ``size`` bytes of text each, so
     that working memory follows the longest text and not the batch."""
     total = np.zeros(batch.num_rows, np.int64)
     for name in columns:
         total += np.asarray(pc.fill_null(pc.binary_length(batch.column(name)), 0))
-    part = np.cumsum(total) // BLOCK_BYTES
+    part = np.cumsum(total) // size
     cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
     for a, b in zip(cuts[:-1], cuts[1:]):
         if b > a:
