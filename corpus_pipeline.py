@@ -26,20 +26,25 @@ from platewise.session import run_folder
 
 
 def whole(docs: DataFrame) -> DataFrame:
-    """Each document as one value beside its text, so that none of its columns can be
-    taken for one that an operator adds."""
-    return docs.select(F.struct("*").alias("document"), "text")
+    """Each document's other columns as one value beside its text, so that none of them
+    can be taken for one that an operator adds."""
+    return docs.select(F.struct(*[f"`{c}`" for c in docs.columns if c != "text"]).alias("document"), "text")
+
+
+def unpacked(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` again."""
+    return found.select(*[F.col("text") if c == "text" else F.col(f"document.`{c}`") for c in docs.columns])
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are likelier clean than toxic."""
     model = fit_toxicity(docs, table(spark, sf_dir, "labels"))
-    return score_toxicity(whole(docs), model, keep=["document"]).where("toxicity < 0.5").select("document.*")
+    return unpacked(score_toxicity(whole(docs), model).where("toxicity < 0.5"), docs)
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of at least middling quality."""
-    return score_quality(whole(docs), fit_quality(docs), keep=["document"]).where("quality >= 0.5").select("document.*")
+    return unpacked(score_quality(whole(docs), fit_quality(docs)).where("quality >= 0.5"), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,8 +64,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of which less than a twentieth stands in benchmark items too."""
-    found = find_contamination(whole(docs), table(spark, sf_dir, "benchmark"), keep=["document"])
-    return found.where("n_hit = 0 or 20 * n_hit < n_words").select("document.*")
+    found = find_contamination(whole(docs), table(spark, sf_dir, "benchmark"))
+    return unpacked(found.where("n_hit = 0 or 20 * n_hit < n_words"), docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
