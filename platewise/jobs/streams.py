@@ -3,6 +3,8 @@
 The review table (or the table of review-file lines) is read as a file
 stream and the slice-bound table as the clock that closes the last step.
 The clock starts empty and ticks once, after the whole backlog has been read.
+A table of many files can be read ``files_per_batch`` at a time, whatever mix of steps
+they hold; that changes no result.
 Each run writes to a fresh run folder (checkpoint and outputs) and returns
 what its sink holds afterwards.
 """
@@ -35,31 +37,33 @@ def _reviews(spark: SparkSession, data_dir: str, files_per_batch: int | None = N
 
 
 def _run_to_end(
-    spark: SparkSession, data_dir: str, folder: str, start: Callable[[DataFrame], StreamingQuery]
+    spark: SparkSession, data_dir: str, folder: str, start: Callable[[DataFrame, int], StreamingQuery]
 ) -> None:
     bounds = spark.read.schema(SLICE_BOUNDS).parquet(f"{data_dir}/slice_bounds.parquet")
     run_to_end(start, bounds, f"{folder}/clock")
 
 
-def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_review_lines(spark, file_or_folder(f"{data_dir}/review_lines.parquet"))
+def _lines(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    path = file_or_folder(f"{data_dir}/review_lines.parquet")
+    return stream_review_lines(spark, path, max_files_per_trigger=files_per_batch)
 
 
 def _ranked_steps(
-    spark: SparkSession, data_dir: str, label: str, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, label: str, files_per_batch: int | None = None, text: bool = False
 ) -> tuple[str, str]:
     folder = run_folder(spark, label)
     _run_to_end(
         spark,
         data_dir,
         folder,
-        lambda clock: pipelines.rank_steps(
+        lambda clock, wait: pipelines.rank_steps(
             _reviews(spark, data_dir, files_per_batch),
             clock,
             f"{folder}/ranking",
             f"{folder}/checkpoint",
             preview_path=f"{folder}/preview",
-            text_path=f"{folder}/text",
+            delay_steps=wait,
+            text_path=f"{folder}/text" if text else None,
         ),
     )
     return f"{folder}/ranking", f"{folder}/preview"
@@ -89,55 +93,56 @@ def rank_cuisines_per_batch(
     return read_results(spark, ranking, "step")
 
 
-def write_batch_results(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_batch_results(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """The per-step ranking as written: one partition per batch."""
-    ranking, _ = _ranked_steps(spark, data_dir, "write_batch_results")
+    ranking, _ = _ranked_steps(spark, data_dir, "write_batch_results", files_per_batch)
     return read_results(spark, ranking, "step")
 
 
-def preview_top10(spark: SparkSession, data_dir: str) -> DataFrame:
+def preview_top10(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """The first 10 rows of each step's ranking, as shown while running."""
-    _, preview = _ranked_steps(spark, data_dir, "preview_top10")
+    _, preview = _ranked_steps(spark, data_dir, "preview_top10", files_per_batch)
     return read_results(spark, preview, "step")
 
 
-def export_batch_ranking_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_batch_ranking_text(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Each step's ranking as tuple-text lines, one text folder per step, written
     as the step closes."""
-    ranking, _ = _ranked_steps(spark, data_dir, "export_batch_ranking_text")
+    ranking, _ = _ranked_steps(spark, data_dir, "export_batch_ranking_text", files_per_batch, text=True)
     return read_results(spark, ranking, "step").select(
         "step", F.col("rank").alias("line_no"), ranking_tuple_text().alias("line")
     )
 
 
 def _ranked_windows(
-    spark: SparkSession, data_dir: str, label: str, length: int, slide: int
+    spark: SparkSession, data_dir: str, label: str, length: int, slide: int, files_per_batch: int | None = None
 ) -> DataFrame:
     folder = run_folder(spark, label)
     _run_to_end(
         spark,
         data_dir,
         folder,
-        lambda clock: pipelines.rank_windows(
-            _reviews(spark, data_dir),
+        lambda clock, wait: pipelines.rank_windows(
+            _reviews(spark, data_dir, files_per_batch),
             clock,
             f"{folder}/ranking",
             f"{folder}/checkpoint",
             length,
             slide,
+            delay_steps=wait,
         ),
     )
     return read_results(spark, f"{folder}/ranking", "end_step")
 
 
-def rank_cuisines_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_cuisines_per_window(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Per yearly window (4 steps, every 4), the cuisines kept, ranked."""
-    return _ranked_windows(spark, data_dir, "rank_cuisines_per_window", 4, 4)
+    return _ranked_windows(spark, data_dir, "rank_cuisines_per_window", 4, 4, files_per_batch)
 
 
-def rank_cuisines_per_sliding_window(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_cuisines_per_sliding_window(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Per window of 4 steps advancing by 2, the cuisines kept, ranked."""
-    return _ranked_windows(spark, data_dir, "rank_cuisines_per_sliding_window", 4, 2)
+    return _ranked_windows(spark, data_dir, "rank_cuisines_per_sliding_window", 4, 2, files_per_batch)
 
 
 def rank_cuisines_per_window_late_rows(
@@ -151,69 +156,73 @@ def rank_cuisines_per_window_late_rows(
     folder = run_folder(spark, "rank_cuisines_per_window_late_rows")
     bounds = spark.read.schema(SLICE_BOUNDS).parquet(f"{data_dir}/slice_bounds.parquet")
     observed = run_to_end(
-        lambda clock: pipelines.rank_dated_windows(
+        lambda clock, wait: pipelines.rank_dated_windows(
             _reviews(spark, data_dir, files_per_batch),
             bounds,
             clock,
             f"{folder}/ranking",
             f"{folder}/checkpoint",
             delay_steps=delay_steps,
+            disorder_steps=wait,
         ),
-        bounds.withColumn("bound_no", F.col("bound_no") + delay_steps),
+        bounds,
         f"{folder}/clock",
+        delay_steps,
     )
     log.info("%d reviews came too late for their window", observed["too_late"])
     return read_results(spark, f"{folder}/ranking", "end_step")
 
 
 def _window_stats(
-    spark: SparkSession, data_dir: str, label: str, length: int, slide: int, scope: str
+    spark: SparkSession, data_dir: str, label: str, length: int, slide: int, scope: str, files_per_batch: int | None = None
 ) -> DataFrame:
     folder = run_folder(spark, label)
     _run_to_end(
         spark,
         data_dir,
         folder,
-        lambda clock: pipelines.window_stats_to_table(
-            _reviews(spark, data_dir),
+        lambda clock, wait: pipelines.window_stats_to_table(
+            _reviews(spark, data_dir, files_per_batch),
             clock,
             f"{folder}/stats",
             f"{folder}/checkpoint",
             length,
             slide,
             scope,
+            delay_steps=wait,
         ),
     )
     return read_results(spark, f"{folder}/stats", scope, STATS)
 
 
-def stream_batch_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_batch_stats(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Cuisine stats of each arrival step, emitted once per step."""
-    return _window_stats(spark, data_dir, "stream_batch_stats", 1, 1, "step")
+    return _window_stats(spark, data_dir, "stream_batch_stats", 1, 1, "step", files_per_batch)
 
 
-def stream_tumbling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_tumbling_stats(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Cuisine stats per non-overlapping window of 4 steps."""
-    return _window_stats(spark, data_dir, "stream_tumbling_stats", 4, 4, "end_step")
+    return _window_stats(spark, data_dir, "stream_tumbling_stats", 4, 4, "end_step", files_per_batch)
 
 
-def stream_sliding_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sliding_stats(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Cuisine stats per window of 4 steps advancing by 2."""
-    return _window_stats(spark, data_dir, "stream_sliding_stats", 4, 2, "end_step")
+    return _window_stats(spark, data_dir, "stream_sliding_stats", 4, 2, "end_step", files_per_batch)
 
 
-def stream_count_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_count_by_window(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Rows per window of 4 steps, every row counted."""
     folder = run_folder(spark, "stream_count_by_window")
     _run_to_end(
         spark,
         data_dir,
         folder,
-        lambda clock: pipelines.window_row_counts_to_table(
-            _reviews(spark, data_dir),
+        lambda clock, wait: pipelines.window_row_counts_to_table(
+            _reviews(spark, data_dir, files_per_batch),
             clock,
             f"{folder}/counts",
             f"{folder}/checkpoint",
+            delay_steps=wait,
         ),
     )
     return spark.read.schema("end_step bigint, rows bigint").parquet(f"{folder}/counts")
@@ -270,7 +279,7 @@ def _quarantine(spark: SparkSession, data_dir: str, folder: str) -> None:
     )
 
 
-def rank_cuisines_per_file_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_cuisines_per_file_batch(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Per-step ranking of review files arriving as a stream; invalid lines
     go to quarantine."""
     folder = run_folder(spark, "rank_cuisines_per_file_batch")
@@ -279,17 +288,18 @@ def rank_cuisines_per_file_batch(spark: SparkSession, data_dir: str) -> DataFram
         spark,
         data_dir,
         folder,
-        lambda clock: pipelines.rank_steps(
-            pipelines.reviews_from_lines(_lines(spark, data_dir)),
+        lambda clock, wait: pipelines.rank_steps(
+            pipelines.reviews_from_lines(_lines(spark, data_dir, files_per_batch)),
             clock,
             f"{folder}/ranking",
             f"{folder}/checkpoint",
+            delay_steps=wait,
         ),
     )
     return read_results(spark, f"{folder}/ranking", "step")
 
 
-def rank_cuisines_per_window_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_cuisines_per_window_from_files(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Windowed ranking (4 steps, every 4) of review files arriving as a
     stream; invalid lines go to quarantine."""
     folder = run_folder(spark, "rank_cuisines_per_window_from_files")
@@ -298,13 +308,14 @@ def rank_cuisines_per_window_from_files(spark: SparkSession, data_dir: str) -> D
         spark,
         data_dir,
         folder,
-        lambda clock: pipelines.rank_windows(
-            pipelines.reviews_from_lines(_lines(spark, data_dir)),
+        lambda clock, wait: pipelines.rank_windows(
+            pipelines.reviews_from_lines(_lines(spark, data_dir, files_per_batch)),
             clock,
             f"{folder}/ranking",
             f"{folder}/checkpoint",
             4,
             4,
+            delay_steps=wait,
         ),
     )
     return read_results(spark, f"{folder}/ranking", "end_step")

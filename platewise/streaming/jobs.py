@@ -16,12 +16,14 @@ and whole.
 from __future__ import annotations
 
 import logging
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable
+from threading import Event
+from weakref import WeakSet
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from platewise.functions.json_lines import step_from_file_name
 from platewise.functions.measures import ranking_tuple_text, window_end_step
@@ -215,6 +217,7 @@ def start_stream(
     ``trigger`` defaults to ``{"availableNow": True}``: read everything that
     has arrived, close what the clock allows, then stop.
     """
+    _totals.listen(df.sparkSession)
     writer = (
         df.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
@@ -235,47 +238,90 @@ class LateRowsDropped(RuntimeError):
     """Rows came after the stream's time had passed their windows."""
 
 
+class ProgressTotals(StreamingQueryListener):
+    """Adds up what each run of a query reports, however many batches it takes.  (A query
+    itself remembers its last batches only.)"""
+
+    def __init__(self) -> None:
+        self._sessions: WeakSet[SparkSession] = WeakSet()
+        # By run and batch, so that a batch reported twice counts once.
+        self._dropped: defaultdict[str, dict[int, int]] = defaultdict(dict)
+        self._observed: defaultdict[str, dict[int, Counter[str]]] = defaultdict(dict)
+        self._ended: defaultdict[str, Event] = defaultdict(Event)
+
+    def listen(self, spark: SparkSession) -> None:
+        if spark not in self._sessions:
+            spark.streams.addListener(self)
+            self._sessions.add(spark)
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        progress = event.progress
+        run, batch = str(progress.runId), progress.batchId
+        self._dropped[run][batch] = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
+        observed: Counter[str] = Counter()
+        for row in progress.observedMetrics.values():
+            observed.update({name: value or 0 for name, value in row.asDict().items()})
+        self._observed[run][batch] = observed
+
+    def onQueryTerminated(self, event) -> None:
+        self._ended[str(event.runId)].set()
+
+    def take(self, query: StreamingQuery) -> tuple[int, Counter[str]]:
+        """Rows dropped for being late and the sums of observed figures of an ended query."""
+        run = str(query.runId)
+        if not self._ended[run].wait(timeout=120):
+            raise TimeoutError(f"the last progress of query {run} has not been reported")
+        del self._ended[run]
+        observed: Counter[str] = Counter()
+        for figures in self._observed.pop(run, {}).values():
+            observed.update(figures)
+        return sum(self._dropped.pop(run, {}).values()), observed
+
+
+_totals = ProgressTotals()
+
+
 def run_until_caught_up(query: StreamingQuery) -> Counter[str]:
-    """Wait for an ``availableNow`` query to finish; raise its failure.  Returns the
-    sums of the figures that the query observes.
+    """Wait for an ``availableNow`` query, started by ``start_stream``, to finish; raise its
+    failure.  Returns the sums of the figures that the query observes.
 
-    Rows that were dropped for being late are a failure too.  Spark remembers the
-    progress of the last ``spark.sql.streaming.numRecentProgressUpdates`` batches
-    (100 by default); raise that setting for a longer backlog.
+    Rows that were dropped for being late are a failure too.
     """
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    dropped = sum(
-        state.numRowsDroppedByWatermark
-        for progress in query.recentProgress
-        for state in progress.stateOperators
-    )
+    dropped, observed = _totals.take(query)
     if dropped:
         raise LateRowsDropped(f"{dropped} late rows or partial counts were dropped")
-    observed: Counter[str] = Counter()
-    for progress in query.recentProgress:
-        for row in progress.observedMetrics.values():
-            observed.update({name: value or 0 for name, value in row.asDict().items()})
     return observed
 
 
 def run_to_end(
-    start: Callable[[DataFrame], StreamingQuery], slice_bounds: DataFrame, clock_folder: str
+    start: Callable[[DataFrame, int], StreamingQuery], slice_bounds: DataFrame, clock_folder: str, delay_steps: int = 0
 ) -> Counter[str]:
-    """Read a bounded backlog to its end, then close its last windows.
+    """Read a bounded backlog to its end, in any order, then close its last windows.
 
     ``start`` starts the query, on one checkpoint, with a stream of clock ticks
-    from ``clock_folder``.  That folder is empty until the backlog has been read;
-    then the last bound's tick lands there and the query runs again.  So the clock
-    never runs ahead of the data, however files are paced into batches.  A
+    from ``clock_folder`` and the number of steps that its watermark must wait.  That
+    is the number of slices: files may then hold any mix of steps and be paced into
+    batches at will.  The folder is empty until the backlog has been read;
+    then the last bound's tick lands there, late enough to close all windows and
+    ``delay_steps`` more, and the query runs again.  A
     checkpoint closed this way must not be resumed with more rows of the closed
     steps: they would be late.  Returns the sums of the figures that the query
     observes.
     """
     spark = slice_bounds.sparkSession
+    wait = max(0, slice_bounds.count() - 1)
     observed: Counter[str] = Counter()
-    for tick in (slice_bounds.limit(0), slice_bounds.orderBy(F.desc("bound_no")).limit(1)):
+    last = slice_bounds.orderBy(F.desc("bound_no")).limit(1).withColumn("bound_no", F.col("bound_no") + wait + delay_steps)
+    for tick in (slice_bounds.limit(0), last):
         tick.write.mode("append").parquet(clock_folder)
-        observed += run_until_caught_up(start(stream_slice_clock(spark, clock_folder)))
+        observed += run_until_caught_up(start(stream_slice_clock(spark, clock_folder), wait))
     return observed

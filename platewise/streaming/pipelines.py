@@ -85,6 +85,7 @@ def rank_dated_windows(
     delay_steps: int = 1,
     max_negative_pct: float = DEFAULT_MAX_NEGATIVE_PCT,
     trigger: dict | None = None,
+    disorder_steps: int = 0,
 ) -> StreamingQuery:
     """Rank cuisines within each window of ``length`` slices of review dates,
     advancing by ``slide``; one partition ``end_step=<n>`` per window.
@@ -92,13 +93,15 @@ def rank_dated_windows(
     A window waits ``delay_steps`` steps for late reviews.  The query observes
     ``too_late``, how many reviews came after the first window of their date
     had closed.  Reviews dated outside ``slice_bounds`` are left out.
+    ``disorder_steps`` is how far behind the newest step a file may still bring
+    rows of another; it only delays the output.
     """
     first_end = F.floor(F.col("slice") / slide) * slide + (slide - 1)
     dated = assign_slices(reviews, slice_bounds).observe(
         "late_reviews", F.count_if(F.col("step") > first_end + delay_steps).alias("too_late")
     )
     stats = dated_window_stats(
-        step_events(dated, clock, keep=("slice",)), slice_bounds.count() - 1, length, slide, delay_steps
+        step_events(dated, clock, disorder_steps, keep=("slice",)), slice_bounds.count() - 1, length, slide, delay_steps
     )
     handler = RankClosedWindows(path, "end_step", max_negative_pct, True)
     return start_stream(stats, checkpoint, foreach_batch=handler, trigger=trigger)

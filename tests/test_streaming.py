@@ -181,6 +181,31 @@ def test_every_step_is_ranked_however_files_are_paced(spark, scratch_dir, files)
     ]
 
 
+CLOCKED_JOBS = [
+    streams.rank_cuisines_per_batch, streams.preview_top10, streams.export_batch_ranking_text, streams.rank_cuisines_per_window,
+    streams.rank_cuisines_per_sliding_window, streams.rank_cuisines_per_window_late_rows, streams.stream_batch_stats,
+    streams.stream_tumbling_stats, streams.stream_sliding_stats, streams.stream_count_by_window,
+]
+
+
+@pytest.fixture(scope="module")
+def mixed_files(spark, tmp_path_factory):
+    """Reviews in three files, each of which holds every step, the last ones first."""
+    folder = str(tmp_path_factory.mktemp("mixed"))
+    for i in range(3):
+        data = [("1", "n", "x", "ab"[(s + i) % 2], 10 * s, "Positive", i, s, None) for s in reversed(range(16))]
+        spark.createDataFrame(data, REVIEWS).coalesce(1).write.mode("append").parquet(f"{folder}/reviews.parquet")
+    bounds = [(i, None, 10 * i) for i in range(17)]
+    spark.createDataFrame(bounds, SLICE_BOUNDS).write.parquet(f"{folder}/slice_bounds.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("job", CLOCKED_JOBS, ids=lambda f: f.__name__)
+def test_files_may_mix_steps_and_be_paced_at_will(spark, mixed_files, job):
+    at_once, *paced = [sorted(map(tuple, job(spark, mixed_files, files_per_batch=n).collect())) for n in (None, 1, 2)]
+    assert at_once and all(rows == at_once for rows in paced)
+
+
 def test_stats_counts_and_previews_by_hand(spark, scratch_dir):
     # Step 0 has 13 cuisines with one review each, step 5 two reviews of one.
     feed = [(f"c{i:02}", 0) for i in range(13)] + [("a", 5), ("a", 5)]
@@ -214,7 +239,7 @@ def test_late_reviews_count_until_their_window_closes(spark, scratch_dir, files)
         data = [("1", "n", "x", c, d, "Positive", 1, s, None) for c, d, s in rows]
         spark.createDataFrame(data, REVIEWS).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/in")
     observed = run_to_end(
-        lambda clock: pipelines.rank_dated_windows(
+        lambda clock, wait: pipelines.rank_dated_windows(
             stream_reviews(spark, f"{scratch_dir}/in", max_files_per_trigger=files),
             bounds,
             clock,
@@ -222,15 +247,32 @@ def test_late_reviews_count_until_their_window_closes(spark, scratch_dir, files)
             f"{scratch_dir}/ck",
             length=2,
             slide=2,
+            disorder_steps=wait,
         ),
-        bounds.withColumn("bound_no", F.col("bound_no") + 1),
+        bounds,
         f"{scratch_dir}/clock",
+        delay_steps=1,
     )
     rows = spark.read.parquet(f"{scratch_dir}/out").collect()
     assert sorted((r.end_step, r.cuisine, r.review_count) for r in rows) == [(1, "a", 3), (3, "b", 4)]
     assert observed["too_late"] == 1
 
 
+def test_late_rows_are_noticed_after_many_batches(spark, scratch_dir):
+    """The query itself only remembers its last batch here."""
+    for step in (9, 2, 10, 11, 12):
+        land_reviews(spark, f"{scratch_dir}/in", [("a", step)])
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "1")
+    try:
+        stream = stream_reviews(spark, f"{scratch_dir}/in", max_files_per_trigger=1)
+        query = pipelines.rank_steps(stream, None, f"{scratch_dir}/out", f"{scratch_dir}/ck")
+        with pytest.raises(LateRowsDropped):
+            run_until_caught_up(query)
+        assert not any(s.numRowsDroppedByWatermark for p in query.recentProgress for s in p.stateOperators)
+    finally:
+        spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
+
+
 def test_dropped_late_rows_are_an_error(spark, scratch_dir):
     land_reviews(spark, f"{scratch_dir}/in", [("a", 9)])
     land_clock(spark, f"{scratch_dir}/clock", [])
