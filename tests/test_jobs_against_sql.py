@@ -7,9 +7,14 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows
-from platewise.jobs import restaurants, results, review_files, reviews, streams
+from platewise.jobs import insights, restaurants, results, review_files, reviews, streams
 
 PAIRS = {
+    "clean_reviews": (insights.clean_reviews, insights.CLEAN_REVIEWS_SQL),
+    "compare_with_last_inspection": (insights.compare_with_last_inspection, insights.COMPARE_WITH_LAST_INSPECTION_SQL),
+    "review_bursts": (insights.review_bursts, insights.REVIEW_BURSTS_SQL),
+    "cuisine_turnover": (insights.cuisine_turnover, insights.CUISINE_TURNOVER_SQL),
+    "review_totals": (insights.review_totals, insights.REVIEW_TOTALS_SQL),
     "rank_cuisines_by_borough": (reviews.rank_cuisines_by_borough, reviews.RANK_CUISINES_BY_BOROUGH_SQL),
     "quarantine_summary": (review_files.quarantine_summary, review_files.QUARANTINE_SUMMARY_SQL),
     "project_measures": (reviews.project_measures, reviews.PROJECT_MEASURES_SQL),
