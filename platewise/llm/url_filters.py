@@ -41,9 +41,15 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, _PARTS, 2), F.lit(""))
 
 
+def _place(url: Column) -> Column:
+    """Host and path; a host alone has the path ``/``."""
+    path = path_of(url)
+    return F.concat(host_of(url), F.when(path == "", "/").otherwise(path))
+
+
 def _address(url: Column) -> Column:
     """A url without scheme and fragment: what equal pages are fetched by."""
-    return F.concat(host_of(url), path_of(url), F.regexp_extract(url, r"(?s)^[^?#]*(\?[^#]*)", 1))
+    return F.concat(_place(url), F.regexp_extract(url, r"(?s)^[^?#]*(\?[^#]*)", 1))
 
 
 def _rule(rules: Sequence[Rule], host: Column, path: Column) -> Column:
@@ -62,11 +68,12 @@ def alias_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataF
     tags = F.filter(tags, lambda x: x.rlike(r"(?i)rel\s*=\s*[\"']?canonical\b|http-equiv\s*=\s*[\"']?refresh\b"))
     quoted = r"(?i)(?:\bhref\s*=|;\s*url\s*=)\s*[\"']?([^\"'>\s]+)"
     own, target = F.col("own"), F.col("target")
-    directory = F.regexp_replace(F.concat(host_of(own), path_of(own)), r"[^/]*$", "")
+    directory = F.regexp_replace(_place(own), r"[^/]*$", "")
     whole = (
         F.when(target.contains("://"), _address(target))
         .when(target.startswith("//"), _address(F.concat(F.lit("http:"), target)))
         .when(target.startswith("/"), F.concat(host_of(own), F.regexp_replace(target, "#.*$", "")))
+        .when(target.startswith("?"), F.concat(_place(own), F.regexp_replace(target, "#.*$", "")))
         .otherwise(F.concat(directory, F.regexp_replace(target, "#.*$", "")))
     )
     return (
@@ -103,8 +110,10 @@ def filter_pages(
         .where("blocked")
     )
     aliases = groups.join(blocked, "component").select("node", "blocked")
+    # Pages without an address must not all meet at one place of the join.
+    node = F.when(F.col(url).contains("://"), _address(F.col(url))).otherwise(F.concat(F.lit(" "), F.col(key).cast("string")))
     judged = pages.select(
-        F.col(key), host_of(F.col(url)).alias("host"), path_of(F.col(url)).alias("path"), _address(F.col(url)).alias("node")
+        F.col(key), host_of(F.col(url)).alias("host"), path_of(F.col(url)).alias("path"), node.alias("node")
     ).withColumn("found", _rule(rules, F.col("host"), F.col("path")))
     return judged.join(aliases, "node", "left").select(
         key,
