@@ -163,7 +163,7 @@ def similar_classes(
     folder = run_folder(spark, "similar-sets")
 
     def stored(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{folder}/{name}")
+        df.write.option("compression", "zstd").parquet(f"{folder}/{name}")
         return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
 
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))

@@ -38,7 +38,7 @@ _NONE = -8.0
 #: Text taken at once, restored words remembered and units held before they are counted:
 #: what bounds a task's memory.
 _BLOCK_BYTES = 1 << 18
-_REMEMBERED = 100_000
+_REMEMBERED = 150_000
 _HELD = 1_000_000
 
 _LETTER = np.zeros(256, np.int64)
@@ -217,14 +217,21 @@ class Reader:
 
     def __init__(self, model: np.ndarray):
         self._model = model
-        self._restored: dict[str, list[str]] = {}
+        # Readings joined by spaces, which words don't hold: less memory than lists.
+        # What is not asked for again while the new half fills up is forgotten.
+        self._new: dict[str, str] = {}
+        self._old: dict[str, str] = {}
 
     def _restore(self, word: str) -> list[str]:
-        if word not in self._restored:
-            if len(self._restored) > _REMEMBERED:
-                self._restored.clear()
-            self._restored[word] = readings(word, self._model)
-        return self._restored[word]
+        found = self._new.get(word)
+        if found is None:
+            found = self._old.get(word)
+            if found is None:
+                found = " ".join(readings(word, self._model))
+            if len(self._new) >= _REMEMBERED:
+                self._old, self._new = self._new, {}
+            self._new[word] = found
+        return found.split()
 
     def units(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray]]]:
         """(rows, word of each, the distinct words' units), for the words as they
