@@ -49,12 +49,10 @@ def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of similar documents, the one with the smallest id.  Documents
-    without words are no one's duplicate.  Ids may be null or repeated: every row has
-    a number of its own, stored so that it stays the same."""
-    folder = run_folder(spark, "numbered")
+    without words are no one's duplicate.  Ids may be null or repeated, so every row is
+    known by its place in ``docs``.  These are stored documents, whose rows have the same
+    places each time they are read."""
     numbered = docs.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row"))
-    numbered.write.parquet(folder)
-    numbered = spark.read.schema(numbered.schema).parquet(folder)
     groups = similar_classes(numbered, key="row", text="document.text", shingle_words=5, percent=80)
     doc_id = F.col("document.doc_id")
     order = F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), "row")
