@@ -280,6 +280,13 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-(self.slope * self.strongest(reader, texts)[0] + self.offset)))
 
 
+def _among(units: np.ndarray, entries: np.ndarray) -> np.ndarray:
+    """Which units are entries; ``entries`` are in order, and cost nothing by their number."""
+    if not len(entries):
+        return np.zeros(len(units), bool)
+    return entries[np.minimum(np.searchsorted(entries, units), len(entries) - 1)] == units
+
+
 def _count_units(text: str, letters: np.ndarray, entries: np.ndarray | None):
     """Count the documents with each unit; of ``entries`` alone, if given."""
 
@@ -295,7 +302,7 @@ def _count_units(text: str, letters: np.ndarray, entries: np.ndarray | None):
                 pairs = []
                 for rows, which, units in reader.units(part.column(text)):
                     for unit in units:
-                        known = np.ones(len(unit), bool) if entries is None else np.isin(unit, entries)
+                        known = np.ones(len(unit), bool) if entries is None else _among(unit, entries)
                         some = known[which]
                         pairs.append(np.stack([rows[some].astype(np.uint64), unit[which[some]]]))
                 row, unit = np.concatenate(pairs, axis=1)
