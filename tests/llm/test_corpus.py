@@ -233,6 +233,60 @@ def test_related_licences_are_told_apart(spark):
     assert found == {(0, "AGPL-3.0"), (1, "LGPL"), (3, "CC-BY-4.0"), (4, "CC-BY-SA-4.0"), (6, "ISC"), (7, "CC0-1.0")}
 
 
+def test_ordinary_licence_statements_are_found(spark):
+    # Statements as projects write them; the texts around them are made up.
+    texts = {
+        "This project is licensed under the MIT License": {"MIT"},
+        "# SPDX-License-Identifier: Apache-2.0": {"Apache-2.0"},
+        "# SPDX-License-Identifier: MIT": {"MIT"},
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
+        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later "
+        "version.": {"GPL-3.0"},
+        "This work is licensed under CC BY 4.0": {"CC-BY-4.0"},
+        "Creative Commons Attribution 3.0 Unported License": {"CC-BY-3.0"},
+        "Released under the MIT License": {"MIT"},
+        "licensed under the GNU General Public License, version 2": {"GPL-2.0"},
+        "licensed under the GNU General Public License": {"GPL"},
+        "GNU LESSER GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007": {"LGPL"},
+        "Our driving licence is under review, and the terms of the public are mild.": set(),
+    }
+    found = find_licenses(docs(spark, list(texts))).collect()
+    assert [{r.license for r in found if r.doc_id == i} for i in range(len(texts))] == list(texts.values())
+
+
+def test_licence_texts_of_any_length_equal_plain_containment(spark):
+    rnd = random.Random(11)
+    vocabulary = [f"w{i}x" for i in range(300)]
+    # Made-up licences of one word up to thousands.
+    notices = [(f"L{n}", " ".join(rnd.choices(vocabulary, k=n))) for n in (3, 5, 16, 17, 40, 300, 2500)]
+    texts = [None, "", "w1x"]
+    for share in (0.0, 0.01, 0.03, 0.05, 0.1):
+        for _, notice in notices:
+            words = [rnd.choice(vocabulary) if rnd.random() < share else w for w in notice.split()]
+            filler = rnd.choices(vocabulary, k=rnd.randint(0, 3000))
+            texts.append(", ".join([*filler, *words, *filler[:50]]))
+
+    def runs(words, size):
+        return {tuple(words[i : i + size]) for i in range(len(words) - size + 1)}
+
+    expected = {}
+    for i, text in enumerate(texts):
+        words = re.findall(r"\w+", text or "")
+        for name, notice in notices:
+            sought = notice.split()
+            size, stride = min(5, len(sought)), 16
+            while stride < len(sought):
+                stride *= 2
+            template = runs(sought, size)
+            shares = {a: len(template & runs(words[a : a + 2 * stride], size)) / len(template) for a in range(0, len(words), stride)}
+            held = {a: x for a, x in shares.items() if x >= 0.8}
+            if held:
+                expected[i, name] = (max(held.values()), min(held), len(held))
+    found = {(r.doc_id, r.license): (r.containment, r.first_word, r.n_places) for r in find_licenses(docs(spark, texts), notices).collect()}
+    assert found == expected
+    assert len({name for _, name in found}) == len(notices)
+
+
 def test_archives_round_trip(spark, scratch_dir):
     pages = [
         (5, "http://b.example/1", "<p>\r\n\r\nWARC/1.1\r\nsame</p>"),
