@@ -34,6 +34,8 @@ READINGS = {
 BEGINNINGS = (4, 5, 6, 7)
 #: Labelled toxic documents in which a lexicon entry stands at least.
 LEAST_DOCUMENTS = 4
+#: Entries of a text that count besides its strongest.
+FURTHER = 4
 _NONE = -8.0
 #: Text taken at once, restored words remembered and units held before they are counted:
 #: what bounds a task's memory.
@@ -249,35 +251,44 @@ class Reader:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A lexicon of toxic words and beginnings, and the score's two weights."""
+    """A lexicon of toxic words and beginnings, and the weights of a text's strongest
+    evidence, of its further evidence, and of neither."""
 
     letters: np.ndarray
     entries: np.ndarray
     evidence: np.ndarray
-    slope: float = 1.0
-    offset: float = 0.0
+    weights: tuple[float, float, float] = (1.0, 0.0, 0.0)
 
-    def strongest(self, reader: Reader, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's strongest evidence, and its lexicon entry (or -1)."""
-        best = np.full(len(texts), _NONE)
-        entry = np.full(len(texts), -1)
+    def gather(self, reader: Reader, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's strongest evidence, and what the next ``FURTHER`` entries add: how
+        far they lie above the lexicon's weakest.  An entry counts once a text, and a
+        word for its strongest entry."""
+        best, more = np.full(len(texts), _NONE), np.zeros(len(texts))
         if not len(self.entries):
-            return best, entry
+            return best, more
+        pairs = []
         for rows, which, units in reader.units(texts):
             value, held = np.full(len(units[0]), _NONE), np.full(len(units[0]), -1)
             for unit in units:
                 at = np.minimum(np.searchsorted(self.entries, unit), len(self.entries) - 1)
                 better = (self.entries[at] == unit) & (self.evidence[at] > value)
                 value[better], held[better] = self.evidence[at[better]], at[better]
-            order = np.flatnonzero(value[which] > _NONE)
-            order = order[np.argsort(value[which[order]], kind="stable")]
-            row, word = rows[order], which[order]
-            better = value[word] > best[row]
-            best[row[better]], entry[row[better]] = value[word[better]], held[word[better]]
-        return best, entry
+            some = held[which] >= 0
+            pairs.append(rows[some] * len(self.entries) + held[which[some]])
+        row, entry = np.divmod(np.unique(np.concatenate(pairs)), len(self.entries))
+        value = self.evidence[entry]
+        order = np.lexsort((-value, row))
+        row, value = row[order], value[order]
+        place = np.arange(len(row)) - np.searchsorted(row, row)
+        best[row[place == 0]] = value[place == 0]
+        further = (place > 0) & (place <= FURTHER)
+        np.add.at(more, row[further], value[further] - self.evidence.min())
+        return best, more
 
     def scores(self, reader: Reader, texts: pa.Array) -> np.ndarray:
-        return 1 / (1 + np.exp(-(self.slope * self.strongest(reader, texts)[0] + self.offset)))
+        best, more = self.gather(reader, texts)
+        a, b, c = self.weights
+        return 1 / (1 + np.exp(-(a * best + b * more + c)))
 
 
 def _among(units: np.ndarray, entries: np.ndarray) -> np.ndarray:
@@ -367,29 +378,34 @@ def fit_toxicity(
 
         def derive(held=held):
             reader = Reader(held.value.letters)
-            return lambda texts: [held.value.strongest(reader, texts)[0]]
-
-        found = annotate(rows.where(F.col("toxic") == value), text, "x double", derive, keep=[], block_bytes=_BLOCK_BYTES)
-        points += [(F.round("x", 1), value, found)]
-    table = [(r["x"], value, r["n"]) for x, value, found in points for r in found.groupBy(x.alias("x")).agg(F.count("*").alias("n")).collect()]
-    slope, offset = _fit_line(np.array(table, np.float64).reshape(-1, 3))
-    return ToxicityModel(letters, entries, evidence(toxic, clean), slope, offset)
-
-
-def _fit_line(table: np.ndarray) -> tuple[float, float]:
-    """Logistic regression of a label on one number, by Newton's method; rows are
-    (number, label, count)."""
-    x = np.stack([table[:, 0], np.ones(len(table))], axis=1)
-    w = np.array([1.0, 0.0])
+            return lambda texts: list(held.value.gather(reader, texts))
+
+        found = annotate(
+            rows.where(F.col("toxic") == value), text, "best double, more double", derive, keep=[], block_bytes=_BLOCK_BYTES
+        )
+        # Rounded to tenths: no more rows than the evidence has tenths, squared.
+        counted = found.groupBy(F.round("best", 1).alias("best"), F.round("more", 1).alias("more")).count()
+        points += [(r["best"], r["more"], value, r["count"]) for r in counted.collect()]
+    weights = _fit_weights(np.array(points, np.float64).reshape(-1, 4))
+    return ToxicityModel(letters, entries, evidence(toxic, clean), weights)
+
+
+def _fit_weights(table: np.ndarray) -> tuple[float, float, float]:
+    """Logistic regression of a label on two numbers, by Newton's method; rows are
+    (number, number, label, count).  More evidence never lowers a score."""
+    x = np.column_stack([table[:, :2], np.ones(len(table))])
+    label, n = table[:, 2], table[:, 3]
+    start = np.array([1.0, 0.0, 0.0])
+    w = start
     for _ in range(50):
         p = 1 / (1 + np.exp(-(x @ w)))
-        slope = x.T @ (table[:, 2] * (p - table[:, 1])) + 0.01 * (w - [1.0, 0.0])
-        curve = (x * (table[:, 2] * p * (1 - p))[:, None]).T @ x + 0.01 * np.eye(2)
+        slope = x.T @ (n * (p - label)) + 0.01 * (w - start)
+        curve = (x * (n * p * (1 - p))[:, None]).T @ x + 0.01 * np.eye(3)
         change = np.linalg.solve(curve, slope)
         w = w - np.clip(change, -1, 1)
         if np.abs(change).max() < 1e-6:
             break
-    return float(max(w[0], 0.05)), float(w[1])
+    return float(max(w[0], 0.05)), float(max(w[1], 0.0)), float(w[2])
 
 
 def score_toxicity(

@@ -365,3 +365,23 @@ def test_toxic_documents_score_higher_when_held_out(spark):
     score = np.array([r.toxicity for r in sorted(rows)])
     toxic = np.array([i % 4 == 0 for i in range(150, 200)] + [True, False, False])
     assert ((score >= 0.5) == toxic).all()
+
+
+def test_evidence_of_several_words_adds_up():
+    # Invented words stand for toxic ones.
+    words = ["blarg", "snork", "frump", "quibb", "zonky", "wexel", "plain"]
+    hashes = toxicity.split_words(pa.array([" ".join(words)]), toxicity.ALPHANUMERIC).hashes
+    known = dict(zip(words[:-1], [0.5, 2.0, 1.0, 0.25, 3.0, 0.75]))
+    order = np.argsort(hashes[:-1])
+    evidence = np.array(list(known.values()))[order]
+    model = toxicity.ToxicityModel(np.zeros((27, 27, 27)), hashes[:-1][order], evidence, (1.0, 1.0, -3.0))
+    rnd = random.Random(5)
+    texts = [None, "", "plain", *[" ".join(rnd.choices(words, k=rnd.randint(1, 12))) for _ in range(50)]]
+    reader = toxicity.Reader(model.letters)
+    best, more = model.gather(reader, pa.array(texts))
+    for i, text in enumerate(texts):
+        found = sorted((known[w] for w in set((text or "").split()) if w in known), reverse=True)
+        assert best[i] == (found[0] if found else toxicity._NONE)
+        assert more[i] == pytest.approx(sum(x - 0.25 for x in found[1 : 1 + toxicity.FURTHER]))
+    one, three = model.scores(reader, pa.array(["snork", "snork frump wexel"]))
+    assert one < 0.5 < three
