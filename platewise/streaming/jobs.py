@@ -17,7 +17,8 @@ from __future__ import annotations
 
 import logging
 from collections import Counter, defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from threading import Event
 from weakref import WeakSet
 
@@ -209,13 +210,15 @@ def start_stream(
     trigger: dict | None = None,
     output_mode: str = "append",
     name: str | None = None,
+    settings: dict[str, str] | None = None,
 ) -> StreamingQuery:
     """Start ``df`` into a ``foreachBatch`` handler or an exactly-once
     Parquet sink at ``path``.  Restarting with the same ``checkpoint``
     resumes where the last run committed; a new checkpoint starts fresh.
 
     ``trigger`` defaults to ``{"availableNow": True}``: read everything that
-    has arrived, close what the clock allows, then stop.
+    has arrived, close what the clock allows, then stop.  ``settings`` are session
+    settings for this query alone.
     """
     _totals.listen(df.sparkSession)
     writer = (
@@ -231,7 +234,24 @@ def start_stream(
         writer = writer.format("parquet").option("path", path)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-    return writer.start()
+    with _session_settings(df.sparkSession, settings or {}):
+        return writer.start()
+
+
+@contextmanager
+def _session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change session settings for a moment.  A query keeps those it was started with."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 class LateRowsDropped(RuntimeError):

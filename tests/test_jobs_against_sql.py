@@ -7,9 +7,12 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows
-from platewise.jobs import insights, restaurants, results, review_files, reviews, streams
+from platewise.jobs import insights, monitoring, restaurants, results, review_files, reviews, streams
 
 PAIRS = {
+    "alert_negative_streaks": (monitoring.alert_negative_streaks, monitoring.ALERT_NEGATIVE_STREAKS_SQL),
+    "match_reviews_to_inspections": (monitoring.match_reviews_to_inspections, monitoring.MATCH_REVIEWS_TO_INSPECTIONS_SQL),
+    "reviews_without_inspection": (monitoring.reviews_without_inspection, monitoring.REVIEWS_WITHOUT_INSPECTION_SQL),
     "clean_reviews": (insights.clean_reviews, insights.CLEAN_REVIEWS_SQL),
     "compare_with_last_inspection": (insights.compare_with_last_inspection, insights.COMPARE_WITH_LAST_INSPECTION_SQL),
     "review_bursts": (insights.review_bursts, insights.REVIEW_BURSTS_SQL),
