@@ -10,7 +10,8 @@ together, without listing all pairs of a class:
   and meet in its list; every list of another content is skipped unread.
 * In a list, all sets are first compared with one of them, the leader.  Sets
   that are linked to it share its answers, so that only pairs which these
-  answers leave open are compared afterwards.
+  answers leave open are compared afterwards: sets of different groups that
+  share one of their rarest members.
 
 Every comparison is exact, and no link between different sets is lost.
 """
@@ -18,10 +19,11 @@ Every comparison is exact, and no link between different sets is lost.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,6 +36,8 @@ from platewise.session import run_folder
 PARITY_WORDS = 8
 #: Rows of ids that may be sent to every executor; more are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
+#: Parts of the hash range in which members are counted, to tell common ones from rare ones.
+COUNTED_PARTS = 1 << 18
 
 
 def levels(percent: int, largest: int) -> list[tuple[int, int, int, int]]:
@@ -143,6 +147,81 @@ def _may_link(percent: int, a: str, b: str) -> Column:
     )
 
 
+def _count_members(size: int):
+    """How many members of all sets fall into each part of the hash range."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTED_PARTS, np.int64)
+        for batch in batches:
+            for part in blocks(batch, "text"):
+                for members in shingle_sets(part.column("text"), size):
+                    np.add.at(total, _part(members), 1)
+        found = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], names=["part", "members"])
+
+    return run
+
+
+def _part(members: np.ndarray) -> np.ndarray:
+    return (members & np.uint64(COUNTED_PARTS - 1)).astype(np.int64)
+
+
+def rarest(members: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
+    """So many of a set's rarest members that two linked sets have one of them in common.
+
+    Sets that are linked share at least ``percent`` of each one's members, so not all
+    of the others and one more can differ.  That holds for any order of all members.
+    """
+    order = np.lexsort((members, counts[_part(members)]))
+    return members[order[: len(members) - -(-percent * len(members) // 100) + 1]]
+
+
+def _rare_members(size: int, percent: int, counts: Broadcast):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in blocks(batch, "text"):
+                found = [rarest(s, counts.value, percent) for s in shingle_sets(part.column("text"), size)]
+                row = np.repeat(np.arange(len(found)), [len(x) for x in found])
+                keys = pa.array(np.concatenate(found).view(np.int64))
+                held = part.select(["id", "group", "weight"]).take(pa.array(row))
+                yield pa.RecordBatch.from_arrays([keys, *held.columns], names=["member", "id", "group", "weight"])
+
+    return run
+
+
+def pairs_between_groups(
+    sets: DataFrame, texts: DataFrame, shingle_words: int, percent: int, stored: Callable[[DataFrame, str], DataFrame]
+) -> DataFrame:
+    """Pairs (a, b) of ``sets`` (id, n, bits, group) in different groups that may be linked.
+
+    Sets are paired only if they share one of their rarest members.  A passage that very many
+    texts have in common, such as a footer, is rare in none of them, and pairs nobody.
+    """
+    weights = sets.groupBy("group").agg(F.count("*").alias("weight"))
+    held = texts.join(sets.select("id", "group"), "id").join(weights, "group").select("id", "group", "weight", "text")
+    held = stored(held, "left-texts")
+    counts = np.zeros(COUNTED_PARTS, np.int64)
+    counted = held.select("text").mapInArrow(_count_members(shingle_words), "part long, members long")
+    # At most COUNTED_PARTS rows, however many texts there are.
+    for row in counted.groupBy("part").agg(F.sum("members").alias("members")).collect():
+        counts[row["part"]] = row["members"]
+    find = _rare_members(shingle_words, percent, sets.sparkSession.sparkContext.broadcast(counts))
+    keys = stored(held.mapInArrow(find, "member long, id long, group long, weight long"), "rare-members")
+    # The largest group that holds a member is the main one: its sets are not paired with each other.
+    mixed = keys.groupBy("member").agg(
+        F.min("group").alias("low"), F.max("group").alias("high"), F.max(F.struct("weight", "group"))["group"].alias("main")
+    )
+    met = keys.join(mixed.where("low != high").select("member", "main"), "member").join(sets.drop("group"), "id")
+    met = stored(met.select("member", F.struct("id", "n", "bits").alias("x"), "group", "main"), "met")
+    outside = met.where("group != main").select("member", F.col("x").alias("y"), F.col("group").alias("other"))
+    return (
+        met.join(outside, "member")
+        .where("group = main or group < other")
+        .where(_may_link(percent, "x", "y"))
+        .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
+    )
+
+
 def similar_classes(
     docs: DataFrame,
     key: str = "doc_id",
@@ -213,7 +292,7 @@ def similar_classes(
     links = stored(linked(to_leader.select(F.col("leader.id").alias("a"), F.col("x.id").alias("b"))), "links")
     groups = connected_components(links)
 
-    # What the leaders' answers leave open: pairs of a list in different groups.
+    # What the leaders' answers leave open: sets of a list that are in different groups.
     def grouped(column: str) -> DataFrame:
         return groups.select(F.col("node").alias(f"{column}_id"), F.col("component").alias(f"{column}_group"))
 
@@ -222,24 +301,16 @@ def similar_classes(
         .select("list", "x", F.col("x.id").alias("x_id"), F.col("leader.id").alias("leader_id"))
         .join(grouped("x"), "x_id", "left")
         .join(grouped("leader"), "leader_id", "left")
-        .select(
-            "list",
-            "x",
-            F.coalesce("x_group", "x_id").alias("group"),
-            F.coalesce("leader_group", "leader_id").alias("main"),
-        )
+        .select("list", "x.*", F.coalesce("x_group", "x_id").alias("group"), F.coalesce("leader_group", "leader_id").alias("main"))
     )
     placed = stored(placed, "placed")
-    outside = placed.where("group != main").select("list", F.col("x").alias("y"), F.col("group").alias("other"))
-    open_pairs = (
-        placed.join(outside, "list")
-        .where("group = main or group < other")
-        .where(_may_link(percent, "x", "y"))
-        .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
-    )
-    more = stored(linked(open_pairs), "more")
-    if not more.isEmpty():
-        groups = connected_components(links.unionByName(more))
+    unsettled = placed.where("group != main").select("list").distinct()
+    left = stored(placed.join(unsettled, "list", "left_semi").select("id", "n", "bits", "group").dropDuplicates(["id"]), "left")
+    if not left.isEmpty():
+        open_pairs = pairs_between_groups(left, compared, shingle_words, percent, stored)
+        more = stored(linked(open_pairs), "more")
+        if not more.isEmpty():
+            groups = connected_components(links.unionByName(more))
     member = distinct.join(groups, distinct["id"] == groups["node"], "left").select(
         "set", F.coalesce("component", "id").alias("component")
     )

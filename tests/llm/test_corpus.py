@@ -21,7 +21,7 @@ from platewise.llm.fingerprints import PrefixHashes, edited, neighbour_fingerpri
 from platewise.llm.licenses import find_licenses
 from platewise.llm.packing import Encoder, pack_documents, plan_sequences
 from platewise.llm.sharding import assign_shards, shard_of
-from platewise.llm.similar_sets import similar_classes
+from platewise.llm.similar_sets import PARITY_WORDS, pairs_between_groups, similar_classes
 from platewise.llm.url_filters import Rule, filter_pages
 from platewise.llm.warc import capture_index, merge_runs, write_archives
 
@@ -67,6 +67,21 @@ def test_similar_classes_equal_all_pairs(spark, size, percent):
     }
 
 
+def test_a_shared_footer_pairs_no_one(spark):
+    rnd = random.Random(5)
+    footer = " ".join(f"footer{i}" for i in range(30))
+    texts = [" ".join(f"w{rnd.randrange(10**6)}" for _ in range(90)) + " " + footer for _ in range(400)]
+    texts += [t.replace("footer7", "changed") for t in texts[:3]]
+    held = spark.createDataFrame(list(enumerate(texts)), "id long, text string").repartition(3).cache()
+    # Equal parity bits rule no pair out, so all that share a rare member are returned.
+    same = F.array(*[F.lit(0).cast("long")] * PARITY_WORDS)
+    sets = held.select("id", F.lit(117).cast("long").alias("n"), same.alias("bits"), F.col("id").alias("group"))
+    pairs = pairs_between_groups(sets, held, 4, 85, lambda df, name: df.cache())
+    assert sorted(tuple(r) for r in pairs.distinct().collect()) == [(0, 400), (1, 401), (2, 402)]
+    found = similar_classes(held.withColumnRenamed("id", "doc_id"), shingle_words=4, percent=85).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i % 400 for i in range(403)}
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i + 1, i) for i in range(20)] + [(100, x) for x in range(101, 120)] + [(7, 7), (None, 5)]
     found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
