@@ -183,12 +183,16 @@ def _rare_members(size: int, percent: int, counts: Broadcast):
                 found = [rarest(s, counts.value, percent) for s in shingle_sets(part.column("text"), size)]
                 row = np.repeat(np.arange(len(found)), [len(x) for x in found])
                 keys = pa.array(np.concatenate(found).view(np.int64))
-                held = part.select(["id", "group", "weight"]).take(pa.array(row))
-                yield pa.RecordBatch.from_arrays([keys, *held.columns], names=["member", "id", "group", "weight"])
+                yield pa.RecordBatch.from_arrays([keys, part.column("id").take(pa.array(row))], names=["member", "id"])
 
     return run
 
 
+def _small(rows: DataFrame) -> DataFrame:
+    """``rows``, to be sent to every executor if they are few."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
 def pairs_between_groups(
     sets: DataFrame, texts: DataFrame, shingle_words: int, percent: int, stored: Callable[[DataFrame, str], DataFrame]
 ) -> DataFrame:
@@ -197,21 +201,23 @@ def pairs_between_groups(
     Sets are paired only if they share one of their rarest members.  A passage that very many
     texts have in common, such as a footer, is rare in none of them, and pairs nobody.
     """
-    weights = sets.groupBy("group").agg(F.count("*").alias("weight"))
-    held = texts.join(sets.select("id", "group"), "id").join(weights, "group").select("id", "group", "weight", "text")
-    held = stored(held, "left-texts")
+    sets = sets.join(_small(sets.groupBy("group").agg(F.count("*").alias("weight"))), "group")
+    sets = stored(sets, "left-weighed")
+    held = texts.join(_small(sets.select("id")), "id", "left_semi").select("id", "text")
     counts = np.zeros(COUNTED_PARTS, np.int64)
     counted = held.select("text").mapInArrow(_count_members(shingle_words), "part long, members long")
     # At most COUNTED_PARTS rows, however many texts there are.
     for row in counted.groupBy("part").agg(F.sum("members").alias("members")).collect():
         counts[row["part"]] = row["members"]
     find = _rare_members(shingle_words, percent, sets.sparkSession.sparkContext.broadcast(counts))
-    keys = stored(held.mapInArrow(find, "member long, id long, group long, weight long"), "rare-members")
+    keys = stored(held.mapInArrow(find, "member long, id long"), "rare-members")
+    keys = keys.join(_small(sets.select("id", "group", "weight")), "id")
     # The largest group that holds a member is the main one: its sets are not paired with each other.
     mixed = keys.groupBy("member").agg(
         F.min("group").alias("low"), F.max("group").alias("high"), F.max(F.struct("weight", "group"))["group"].alias("main")
     )
-    met = keys.join(mixed.where("low != high").select("member", "main"), "member").join(sets.drop("group"), "id")
+    mixed = stored(mixed.where("low != high").select("member", "main"), "mixed")
+    met = keys.select("member", "id").join(_small(mixed), "member").join(_small(sets.drop("weight")), "id")
     met = stored(met.select("member", F.struct("id", "n", "bits").alias("x"), "group", "main"), "met")
     outside = met.where("group != main").select("member", F.col("x").alias("y"), F.col("group").alias("other"))
     return (
@@ -276,9 +282,7 @@ def similar_classes(
         .withColumn("leader", F.min("x").over(by_list)),
         "entries",
     )
-    needed = entries.select(F.col("x.id").alias("id")).distinct()
-    if needed.count() <= BROADCAST_ROWS:
-        needed = F.broadcast(needed)
+    needed = _small(entries.select(F.col("x.id").alias("id")).distinct())
     compared = stored(texts.join(needed, "id"), "texts")
 
     def linked(pairs: DataFrame) -> DataFrame:
