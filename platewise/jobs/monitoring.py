@@ -47,9 +47,9 @@ def _check_against_inspections(
         stream_files(spark, file_or_folder(table_path(data_dir, name)), schema, max_files_per_trigger=files_per_batch)
         for name, schema in (("reviews", schemas.REVIEWS), ("restaurants", schemas.RESTAURANTS))
     )
-    found = matches.match_inspections(reviews, restaurants, within_seconds)
-    run_until_caught_up(start_stream(found, f"{folder}/checkpoint", path=f"{folder}/matches"))
-    matched = spark.read.schema(found.schema).parquet(f"{folder}/matches")
+    handler = matches.MatchArrivals(folder, within_seconds)
+    run_until_caught_up(start_stream(matches.arrivals(reviews, restaurants), f"{folder}/checkpoint", foreach_batch=handler))
+    matched = spark.read.schema(matches.MATCH).parquet(f"{folder}/matches").drop("batch_id")
     unmatched = matches.unmatched_reviews(read_reviews(spark, table_path(data_dir, "reviews")), matched)
     replace_table(unmatched, f"{folder}/unmatched")
     log.info("reviews without an inspection are listed in %s/unmatched", folder)

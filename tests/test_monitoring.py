@@ -100,6 +100,31 @@ def test_matches_are_found_however_late_and_once(spark, scratch_dir):
     assert sorted(tuple(r) for r in alone.collect()) == [("a", 0, P, 1), ("b", 97 * day - 1, P, 1)]
 
 
+def test_stored_arrivals_match_once_without_stream_state(spark, scratch_dir):
+    day = matches.DAY
+    inspected = [(dt.datetime.fromtimestamp(100 * day, dt.timezone.utc), "A", None)]
+    old, new = review("a", 0, 99 * day, N), review("a", 1, 103 * day, None, None)
+    parts = [
+        ([old, old], [("b", "n", "b", "c", None, inspected)]),
+        ([review("b", 0, 104 * day, P)], [("a", "n", "b", "c", None, inspected)]),
+        ([old, new, new], [("a", "m", "b", "c", None, inspected)]),
+        ([new], []),
+    ]
+    seen = []
+    for reviews, documents in parts:
+        land(spark, reviews, REVIEWS, f"{scratch_dir}/in/reviews")
+        land(spark, documents, RESTAURANTS, f"{scratch_dir}/in/restaurants")
+        both = matches.arrivals(
+            stream_reviews(spark, f"{scratch_dir}/in/reviews"), stream_files(spark, f"{scratch_dir}/in/restaurants", RESTAURANTS)
+        )
+        query = start_stream(both, f"{scratch_dir}/checkpoint", foreach_batch=matches.MatchArrivals(scratch_dir))
+        run_until_caught_up(query)
+        assert not query.lastProgress["stateOperators"]
+        found = spark.read.schema(matches.MATCH).parquet(f"{scratch_dir}/matches").collect()
+        seen.append(sorted(r.review_date // day for r in found))
+    assert seen == [[], [99], [99, 103], [99, 103]]
+
+
 def test_jobs_take_empty_tables(spark, scratch_dir):
     for name, schema in (("reviews", REVIEWS), ("restaurants", RESTAURANTS), ("slice_bounds", SLICE_BOUNDS)):
         spark.createDataFrame([], schema).write.parquet(f"{scratch_dir}/{name}.parquet")
