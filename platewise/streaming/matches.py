@@ -93,6 +93,7 @@ class MatchArrivals:
 def unmatched_reviews(reviews: DataFrame, matches: DataFrame) -> DataFrame:
     """The different reviews (restaurant_id, review_date, evaluation, points) that are in no
     match.  For stored tables: only when all input has been read is a review without one."""
-    found = matches.select(*[F.col(c).alias(f"matched_{c}") for c in REVIEW])
-    same = [F.col(c).eqNullSafe(F.col(f"matched_{c}")) for c in REVIEW]
-    return _reviews(reviews).distinct().join(found, same, "left_anti")
+    # Grouping takes nulls as equal and moves each review once.
+    told = _reviews(reviews).withColumn("matched", F.lit(False))
+    told = told.union(matches.select(*REVIEW, F.lit(True)))
+    return told.groupBy(*REVIEW).agg(F.bool_or("matched").alias("matched")).where("not matched").drop("matched")

@@ -125,6 +125,14 @@ def test_stored_arrivals_match_once_without_stream_state(spark, scratch_dir):
     assert seen == [[], [99], [99, 103], [99, 103]]
 
 
+def test_unmatched_reviews_need_no_join(spark):
+    rows = spark.createDataFrame([review("a", 0, 1, None, None), review("a", 1, 1, None, None), review("a", 0, 2, N), review("b", 0, 1, N)], REVIEWS)
+    found = spark.createDataFrame([("a", 1, None, None, None, None, None)] * 2 + [("b", 1, N, 1, None, None, None)], matches.MATCH)
+    alone = matches.unmatched_reviews(rows, found)
+    assert [tuple(r) for r in alone.collect()] == [("a", 2, N, 1)]
+    assert "Join" not in alone._jdf.queryExecution().executedPlan().toString()
+
+
 def test_jobs_take_empty_tables(spark, scratch_dir):
     for name, schema in (("reviews", REVIEWS), ("restaurants", RESTAURANTS), ("slice_bounds", SLICE_BOUNDS)):
         spark.createDataFrame([], schema).write.parquet(f"{scratch_dir}/{name}.parquet")
