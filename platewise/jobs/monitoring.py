@@ -17,7 +17,7 @@ from platewise.sinks.writers import replace_table
 from platewise.sources.tables import read_reviews, read_slice_bounds
 from platewise.streaming import matches, streaks
 from platewise.streaming.jobs import run_to_end, run_until_caught_up, start_stream
-from platewise.streaming.sources import file_or_folder, stream_files, stream_reviews
+from platewise.streaming.sources import file_or_folder, step_events, stream_files, stream_reviews
 
 log = logging.getLogger(__name__)
 
@@ -31,11 +31,12 @@ def alert_negative_streaks(
 
     def start(clock: DataFrame, wait: int):
         reviews = stream_reviews(spark, source, max_files_per_trigger=files_per_batch)
-        alerts = streaks.negative_streaks(streaks.closed_reviews(reviews, clock, wait), length)
-        return start_stream(alerts, f"{folder}/checkpoint", path=f"{folder}/alerts", settings=streaks.STATE_STORE)
+        events = step_events(reviews, clock, wait, keep=streaks.KEPT)
+        return start_stream(events, f"{folder}/checkpoint", foreach_batch=streaks.AlertOnStreaks(folder, length, wait))
 
     run_to_end(start, read_slice_bounds(spark, table_path(data_dir, "slice_bounds")), f"{folder}/clock")
-    return spark.read.schema(streaks.ALERT).parquet(f"{folder}/alerts")
+    found = spark.read.schema(streaks.STREAK).parquet(f"{folder}/streaks").where("is_alert")
+    return found.select("restaurant_id", "step", "date", "first_date")
 
 
 def _check_against_inspections(

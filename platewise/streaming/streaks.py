@@ -10,25 +10,28 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from platewise.functions.measures import is_negative, window_end_step
 from platewise.schemas import REVIEW_COLUMNS
+from platewise.sinks.writers import replace_table
+from platewise.streaming.jobs import LateRowsDropped
 from platewise.streaming.sources import EVENT_TIME, step_events
 
 STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 }
 ALERT = "restaurant_id string, step bigint, date bigint, first_date bigint"
+STREAK = f"{ALERT}, run bigint, is_alert boolean, is_last boolean"
+KEPT = tuple(c for c in (*REVIEW_COLUMNS, "arrived_at") if c not in ("cuisine", "evaluation", "points"))
 
 
 def closed_reviews(reviews: DataFrame, clock: DataFrame | None = None, delay_steps: int = 0) -> DataFrame:
     """Per restaurant, step and date, how many different reviews were negative and how
     many were not; emitted once the step is over."""
-    kept = tuple(c for c in (*REVIEW_COLUMNS, "arrived_at") if c not in ("cuisine", "evaluation", "points"))
-    events = step_events(reviews, clock, delay_steps, keep=kept)
+    events = step_events(reviews, clock, delay_steps, keep=KEPT)
     told_apart_by = F.struct("name", "borough", "cuisine", "evaluation", "points", "arrived_at")
     closed = events.groupBy(F.window(EVENT_TIME, "1 second").alias("window"), "restaurant_id", "date").agg(
         F.collect_set(F.when(~F.col("is_tick"), told_apart_by)).alias("reviews")
@@ -101,3 +104,74 @@ def negative_streaks(closed: DataFrame, length: int = 3) -> DataFrame:
     if length < 1:
         raise ValueError("a streak has at least one review")
     return closed.groupBy("restaurant_id").transformWithState(FollowStreaks(length), ALERT, "append", "none")
+
+
+def review_counts(reviews: DataFrame) -> DataFrame:
+    """What ``closed_reviews`` returns, for stored reviews."""
+    told = reviews.select(*REVIEW_COLUMNS, "step", "arrived_at").distinct()
+    negative = F.count_if(is_negative())
+    return told.groupBy("restaurant_id", "step", "date").agg(negative.alias("negative"), (F.count("*") - negative).alias("other"))
+
+
+def follow_streaks(closed: DataFrame, length: int = 3) -> DataFrame:
+    """The streaks in stored rows of ``closed_reviews``: the rows that raise an alert
+    (``is_alert``) and each restaurant's last row (``is_last``), with the number of
+    negative reviews in a row up to it (``run``) and the date of the first.
+
+    A row without a step comes first: it stands for a streak that was open before.
+    """
+    order = Window.partitionBy("restaurant_id").orderBy("step", "date")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = closed.withColumn("sum", F.sum("negative").over(so_far))
+    # A row's other reviews come before its negative ones, so these begin a new run.
+    ended = F.last(F.when(F.col("other") > 0, F.col("sum") - F.col("negative")), ignorenulls=True).over(so_far)
+    runs = counted.withColumn("run", F.col("sum") - F.coalesce(ended, F.lit(0)))
+    begins = (F.col("negative") > 0) & (F.col("run") == F.col("negative"))
+    found = runs.withColumns(
+        {
+            "first_date": F.last(F.when(begins, F.col("date")), ignorenulls=True).over(so_far),
+            "is_alert": F.col("step").isNotNull() & (F.col("run") >= length) & (F.col("run") - F.col("negative") < length),
+            "is_last": F.lead(F.lit(True)).over(order).isNull(),
+        }
+    )
+    return found.where("is_alert or is_last").select("restaurant_id", "step", "date", "first_date", "run", "is_alert", "is_last")
+
+
+class AlertOnStreaks:
+    """``foreachBatch`` handler: the alerts of ``negative_streaks``, for feeds too long for
+    a stream's state.
+
+    It takes ``step_events`` with the columns ``KEPT``.  A step is over once the newest
+    one is more than ``delay_steps`` ahead.  Under ``path`` it keeps the tables ``events``
+    and ``streaks`` (alerts, and the streak of each restaurant that is still open), with a
+    partition for every micro-batch, which a retry replaces.
+    """
+
+    def __init__(self, path: str, length: int = 3, delay_steps: int = 0):
+        if length < 1:
+            raise ValueError("a streak has at least one review")
+        self.path = path
+        self.length = length
+        self.delay_steps = delay_steps
+
+    def __call__(self, arrived: DataFrame, batch_id: int) -> None:
+        read, rows = arrived.sparkSession.read, arrived.drop(EVENT_TIME)
+        replace_table(rows, f"{self.path}/events/batch_id={batch_id}")
+        events = read.schema(rows.schema).parquet(f"{self.path}/events")
+        step, is_review, is_new = F.col("step"), ~F.col("is_tick"), F.col("batch_id") == batch_id
+        over_before, over, oldest = events.agg(
+            F.max(F.when(~is_new, step)) - self.delay_steps, F.max(step) - self.delay_steps, F.min(F.when(is_new & is_review, step))
+        ).first()
+        closing = events.where(is_review & (step < F.lit(over)))
+        if over_before is not None:
+            if oldest is not None and oldest < over_before:
+                raise LateRowsDropped(f"reviews of step {oldest} came when it was over")
+            closing = closing.where(step >= over_before)
+        closed = review_counts(closing)
+        if batch_id:
+            before = read.schema(STREAK).parquet(f"{self.path}/streaks/batch_id={batch_id - 1}").where("is_last and run > 0")
+            closed = closed.union(
+                before.select("restaurant_id", F.lit(None).cast("bigint"), "first_date", "run", F.lit(0).cast("bigint"))
+            )
+        found = follow_streaks(closed, self.length).where("is_alert or run > 0")
+        replace_table(found, f"{self.path}/streaks/batch_id={batch_id}")

@@ -10,7 +10,7 @@ from platewise.jobs import monitoring
 from platewise.schemas import RESTAURANTS, REVIEWS, SLICE_BOUNDS
 from platewise.streaming import matches, streaks
 from platewise.streaming.jobs import run_until_caught_up, start_stream
-from platewise.streaming.sources import stream_files, stream_reviews, stream_slice_clock
+from platewise.streaming.sources import step_events, stream_files, stream_reviews, stream_slice_clock
 
 N, P = "Negative", "Positive"
 
@@ -133,6 +133,31 @@ def test_unmatched_reviews_need_no_join(spark):
     assert "Join" not in alone._jdf.queryExecution().executedPlan().toString()
 
 
+def test_stored_steps_alert_once_without_stream_state(spark, scratch_dir):
+    parts = [
+        ([review("a", 0, 10, N), review("a", 0, 20, N), review("b", 1, 1, N), review("b", 1, 1, N), review("a", 2, 30, None)], 2),
+        ([review("b", 2, 5, N), review("a", 2, 25, N), review("a", 2, 30, N), review("b", 3, 2, N)], 4),
+        ([review("b", 5, 9, N), review("a", 5, 1, N), review("a", 5, 1, N, points=None)], 6),
+    ]
+    seen = []
+    for rows, tick in parts:
+        land(spark, rows, REVIEWS, f"{scratch_dir}/in")
+        land(spark, [(tick, None, tick)], SLICE_BOUNDS, f"{scratch_dir}/clock")
+        events = step_events(
+            stream_reviews(spark, f"{scratch_dir}/in"), stream_slice_clock(spark, f"{scratch_dir}/clock"), keep=streaks.KEPT
+        )
+        query = start_stream(events, f"{scratch_dir}/checkpoint", foreach_batch=streaks.AlertOnStreaks(scratch_dir))
+        run_until_caught_up(query)
+        assert not query.lastProgress["stateOperators"]
+        found = spark.read.schema(streaks.STREAK).parquet(f"{scratch_dir}/streaks").where("is_alert")
+        seen.append(sorted((r.restaurant_id, r.step, r.date, r.first_date) for r in found.collect()))
+    assert seen == [[], [("a", 2, 25, 10), ("b", 3, 2, 1)], [("a", 2, 25, 10), ("a", 5, 1, 30), ("b", 3, 2, 1)]]
+    land(spark, [review("c", 3, 1, N)], REVIEWS, f"{scratch_dir}/in")
+    events = step_events(stream_reviews(spark, f"{scratch_dir}/in"), stream_slice_clock(spark, f"{scratch_dir}/clock"), keep=streaks.KEPT)
+    with pytest.raises(Exception, match="when it was over"):
+        run_until_caught_up(start_stream(events, f"{scratch_dir}/checkpoint", foreach_batch=streaks.AlertOnStreaks(scratch_dir)))
+
+
 def test_jobs_take_empty_tables(spark, scratch_dir):
     for name, schema in (("reviews", REVIEWS), ("restaurants", RESTAURANTS), ("slice_bounds", SLICE_BOUNDS)):
         spark.createDataFrame([], schema).write.parquet(f"{scratch_dir}/{name}.parquet")
