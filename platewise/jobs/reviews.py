@@ -247,10 +247,11 @@ def encode_review_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_time_slices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reviews written as one JSON Lines output per slice of their date."""
+    """Reviews written as one JSON Lines output per slice of their date, in gzip files:
+    plain text takes more room than all else that the job stores."""
     folder = run_folder(spark, "write_time_slices")
     return prepare.write_time_slices(
-        _reviews(spark, data_dir), _bounds(spark, data_dir), f"{folder}/slices"
+        _reviews(spark, data_dir), _bounds(spark, data_dir), f"{folder}/slices", compression="gzip"
     )
 
 

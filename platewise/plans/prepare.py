@@ -74,17 +74,16 @@ def prepare_reviews(
     return rows
 
 
-def time_slice_lines(reviews: DataFrame, slice_bounds: DataFrame) -> DataFrame:
-    """Reviews re-sliced by their date: (step, pos within the step, line)."""
-    sliced = slice_reviews(reviews.select(*REVIEW_COLUMNS), slice_bounds)
-    positioned = with_positions(sliced, REVIEW_ORDER, group=["step"])
-    return positioned.select("step", "pos", encode_review().alias("line"), *REVIEW_COLUMNS)
+def positioned_slices(reviews: DataFrame, slice_bounds: DataFrame) -> DataFrame:
+    """Reviews re-sliced by their date, with ``pos``, their place within the step."""
+    sliced = slice_reviews(reviews.select(*REVIEW_COLUMNS), slice_bounds).drop("file_label")
+    return with_positions(sliced, REVIEW_ORDER, group=["step"])
 
 
-def write_time_slices(reviews: DataFrame, slice_bounds: DataFrame, path: str) -> DataFrame:
+def write_time_slices(reviews: DataFrame, slice_bounds: DataFrame, path: str, compression: str = "none") -> DataFrame:
     """Write one JSON Lines output per slice of date, rows in date order, and
     return (step, pos, line)."""
-    lines = time_slice_lines(reviews, slice_bounds)
-    out = lines.sortWithinPartitions("step", "pos").select("step", "line")
-    write_lines(out, path, "line", ["step"])
-    return lines.select("step", "pos", "line")
+    rows, line = positioned_slices(reviews, slice_bounds), encode_review().alias("line")
+    out = rows.sortWithinPartitions("step", "pos").select("step", line)
+    write_lines(out, path, "line", ["step"], compression=compression)
+    return rows.select("step", "pos", line)

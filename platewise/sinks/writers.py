@@ -40,13 +40,14 @@ def write_lines(
     line_col: str,
     partition_cols: Sequence[str] = (),
     dynamic: bool = False,
+    compression: str = "none",
 ) -> None:
     """Write one text line per row, one folder per partition value.
 
     Rows keep the order they have inside each task, so a sorted input gives
     files whose lines are in order, and files whose part numbers are in order.
     """
-    writer = df.select(*partition_cols, line_col).write.mode("overwrite")
+    writer = df.select(*partition_cols, line_col).write.mode("overwrite").option("compression", compression)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     if partition_cols:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import json
+import os
 
 from pyspark.sql import functions as F
 
@@ -88,6 +89,17 @@ def test_time_slices_are_written_in_date_order(spark, scratch_dir):
         assert all(len(x) == 7 for x in lines)
 
 
+def test_time_slices_can_be_compressed(spark, scratch_dir):
+    rows = [(f"r{i % 7}", "n", "b", "Thai", i % 300, "Positive", i, 9, None) for i in range(3000)]
+    df = spark.createDataFrame(rows, REVIEWS)
+    write_time_slices(df, bounds_df(spark), f"{scratch_dir}/plain")
+    write_time_slices(df, bounds_df(spark), f"{scratch_dir}/small", compression="gzip")
+    size = {k: sum(map(os.path.getsize, glob.glob(f"{scratch_dir}/{k}/step=*/part-*"))) for k in ("plain", "small")}
+    assert 4 * size["small"] < size["plain"]
+    plain, small = ([tuple(r) for r in spark.read.text(f"{scratch_dir}/{k}").orderBy("step", "value").collect()] for k in size)
+    assert small == plain and len(plain) == 3000
+
+
 def test_prepare_keeps_exact_grades_in_range(spark, scratch_dir):
     import datetime as dt
 
