@@ -6,7 +6,7 @@ Spark splits where one side is skewed, and not in a window over each restaurant'
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.functions.measures import is_negative
@@ -53,19 +53,29 @@ def review_bursts(reviews: DataFrame, max_gap_seconds: int = 86_400, min_reviews
     """Series of at least ``min_reviews`` reviews of one restaurant, each at most
     ``max_gap_seconds`` after the one before.  Rows repeated in every column are one review.
 
-    Each task first joins the reviews it holds into sessions, so a restaurant with many
-    reviews sends few rows on.
+    Reviews of one restaurant within one cell of ``max_gap_seconds`` are never apart, so
+    they are first counted per cell: a restaurant with very many reviews is spread over
+    tasks, and has few cells to be followed in order.
     """
-    once = reviews.distinct().withColumn("at", F.timestamp_seconds("date"))
-    # A session ends when its gap is over, so a review just at the gap's end needs a moment more.
-    session = F.session_window("at", f"{max_gap_seconds} seconds 1 microsecond")
-    found = once.groupBy("restaurant_id", session.alias("session")).agg(
+    width = F.lit(max(max_gap_seconds, 1))
+    keys = ("restaurant_id", "cell")
+    once = reviews.distinct().withColumn("cell", F.col("date") - F.pmod(F.col("date"), width))
+    cells = once.groupBy(*keys).agg(
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
         F.count("*").alias("review_count"),
         F.count_if(is_negative()).alias("negative_count"),
     )
-    return found.where(F.col("review_count") >= min_reviews).drop("session")
+    by_date = Window.partitionBy("restaurant_id").orderBy("cell")
+    begins = F.col("first_date") - F.lag("last_date").over(by_date) > max_gap_seconds
+    series = cells.withColumn("begins", begins).withColumn("series", F.count_if("begins").over(by_date))
+    found = series.groupBy("restaurant_id", "series").agg(
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+        F.sum("review_count").alias("review_count"),
+        F.sum("negative_count").alias("negative_count"),
+    )
+    return found.where(F.col("review_count") >= min_reviews).drop("series")
 
 
 def cuisine_turnover(reviews: DataFrame, length: int = 4, last_step: int = 15) -> DataFrame:

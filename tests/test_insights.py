@@ -8,7 +8,7 @@ from collections import defaultdict
 import pytest
 
 from platewise.jobs import insights
-from platewise.operators import cleaning, estimates
+from platewise.operators import cleaning, estimates, history
 from platewise.schemas import RESTAURANTS, REVIEWS
 from platewise.sources.tables import read_reviews
 
@@ -76,3 +76,14 @@ def test_jobs_take_empty_tables(spark, scratch_dir):
     for job in (insights.clean_reviews, insights.merge_restaurant_exports, insights.compare_with_last_inspection, insights.review_bursts,
                 insights.cuisine_turnover, insights.review_totals, insights.points_percentiles, insights.rank_certainty, insights.restaurant_risk):
         assert job(spark, scratch_dir).collect() == [], job.__name__
+
+
+def test_a_burst_crosses_cells_and_needs_no_sort_of_all_its_reviews(spark):
+    day = 86_400
+    dates = [-1, day - 1, 2 * day - 1, 3 * day, 3 * day, 4 * day + 1]
+    rows = [("a", "n", "b", "c", d, "Negative", i, 0, None) for i, d in enumerate(dates)]
+    found = history.review_bursts(spark.createDataFrame(rows + rows[:1], REVIEWS))
+    assert [tuple(r) for r in found.collect()] == [("a", -1, 2 * day - 1, 3, 3)]
+    wider = history.review_bursts(spark.createDataFrame(rows, REVIEWS), max_gap_seconds=day + 1)
+    assert [tuple(r) for r in wider.collect()] == [("a", -1, 4 * day + 1, 6, 6)]
+    assert "Session" not in found._jdf.queryExecution().executedPlan().toString()
