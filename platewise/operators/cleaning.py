@@ -56,3 +56,14 @@ def merge_exports(restaurants: DataFrame) -> DataFrame:
         F.count("*").alias("documents"),
     )
     return merged.select("restaurant_id", *[f"about.{c}" for c in about], "grades", "documents")
+
+
+def once(rows: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` without repeats, partitioned by ``keys``.
+
+    ``distinct`` keeps all rows of a task in hash tables, before the shuffle and after
+    it.  Sorted rows need less memory, and give it back when it runs short.
+    """
+    same = Window.partitionBy(*keys, *[c for c in rows.columns if c not in keys]).orderBy(*keys)
+    numbered = rows.repartition(*keys).withColumn("_copy", F.row_number().over(same))
+    return numbered.where("_copy = 1").drop("_copy")

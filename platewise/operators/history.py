@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.functions.measures import is_negative
+from platewise.operators.cleaning import once
 from platewise.schemas import STATS_COLUMNS
 
 
@@ -59,8 +60,8 @@ def review_bursts(reviews: DataFrame, max_gap_seconds: int = 86_400, min_reviews
     """
     width = F.lit(max(max_gap_seconds, 1))
     keys = ("restaurant_id", "cell")
-    once = reviews.distinct().withColumn("cell", F.col("date") - F.pmod(F.col("date"), width))
-    cells = once.groupBy(*keys).agg(
+    told = once(reviews.withColumn("cell", F.col("date") - F.pmod(F.col("date"), width)), *keys)
+    cells = told.groupBy(*keys).agg(
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
         F.count("*").alias("review_count"),

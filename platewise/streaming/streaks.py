@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from platewise.functions.measures import is_negative, window_end_step
+from platewise.operators.cleaning import once
 from platewise.schemas import REVIEW_COLUMNS
 from platewise.sinks.writers import replace_table
 from platewise.streaming.jobs import LateRowsDropped
@@ -108,9 +109,10 @@ def negative_streaks(closed: DataFrame, length: int = 3) -> DataFrame:
 
 def review_counts(reviews: DataFrame) -> DataFrame:
     """What ``closed_reviews`` returns, for stored reviews."""
-    told = reviews.select(*REVIEW_COLUMNS, "step", "arrived_at").distinct()
+    keys = ("restaurant_id", "step", "date")
+    told = once(reviews.select(*REVIEW_COLUMNS, "step", "arrived_at"), *keys)
     negative = F.count_if(is_negative())
-    return told.groupBy("restaurant_id", "step", "date").agg(negative.alias("negative"), (F.count("*") - negative).alias("other"))
+    return told.groupBy(*keys).agg(negative.alias("negative"), (F.count("*") - negative).alias("other"))
 
 
 def follow_streaks(closed: DataFrame, length: int = 3) -> DataFrame:
