@@ -68,8 +68,11 @@ def review_bursts(reviews: DataFrame, max_gap_seconds: int = 86_400, min_reviews
         F.count_if(is_negative()).alias("negative_count"),
     )
     by_date = Window.partitionBy("restaurant_id").orderBy("cell")
-    begins = F.col("first_date") - F.lag("last_date").over(by_date) > max_gap_seconds
-    series = cells.withColumn("begins", begins).withColumn("series", F.count_if("begins").over(by_date))
+    begins = F.coalesce(F.col("first_date") - F.lag("last_date").over(by_date) > max_gap_seconds, F.lit(True))
+    ends = F.coalesce(F.lead("first_date").over(by_date) - F.col("last_date") > max_gap_seconds, F.lit(True))
+    series = cells.withColumns({"begins": begins, "ends": ends}).withColumn("series", F.count_if("begins").over(by_date))
+    # Most cells are a series of their own, and too small: they need no grouping.
+    series = series.where(~(F.col("begins") & F.col("ends")) | (F.col("review_count") >= min_reviews))
     found = series.groupBy("restaurant_id", "series").agg(
         F.min("first_date").alias("first_date"),
         F.max("last_date").alias("last_date"),
