@@ -38,6 +38,8 @@ PARITY_WORDS = 8
 BROADCAST_ROWS = 1_000_000
 #: Parts of the hash range in which members are counted, to tell common ones from rare ones.
 COUNTED_PARTS = 1 << 18
+#: Rare members before each one that are kept beside it, to tell pairs that have met already.
+EARLIER_MEMBERS = 4
 
 
 def levels(percent: int, largest: int) -> list[tuple[int, int, int, int]]:
@@ -167,7 +169,7 @@ def _part(members: np.ndarray) -> np.ndarray:
 
 
 def rarest(members: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
-    """So many of a set's rarest members that two linked sets have one of them in common.
+    """So many of a set's rarest members, rarest first, that two linked sets have one of them in common.
 
     Sets that are linked share at least ``percent`` of each one's members, so not all
     of the others and one more can differ.  That holds for any order of all members.
@@ -183,11 +185,19 @@ def _rare_members(size: int, percent: int, counts: Broadcast):
                 found = [rarest(s, counts.value, percent) for s in shingle_sets(part.column("text"), size)]
                 row = np.repeat(np.arange(len(found)), [len(x) for x in found])
                 keys = pa.array(np.concatenate(found).view(np.int64))
-                yield pa.RecordBatch.from_arrays([keys, part.column("id").take(pa.array(row))], names=["member", "id"])
+                place = pa.array(np.concatenate([np.arange(len(x)) for x in found]), pa.int32())
+                ids = part.column("id").take(pa.array(row))
+                yield pa.RecordBatch.from_arrays([keys, place, ids], names=["member", "place", "id"])
 
     return run
 
 
+def _enough_left(percent: int, n: str, place: str, other: str) -> Column:
+    """Whether a set of ``n`` members can be linked to one of ``other`` members, if it shares
+    none of its first ``place`` ones."""
+    return (100 + percent) * (F.col(n) - F.col(place)) >= percent * (F.col(n) + F.col(other))
+
+
 def _small(rows: DataFrame) -> DataFrame:
     """``rows``, to be sent to every executor if they are few."""
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
@@ -200,6 +210,11 @@ def pairs_between_groups(
 
     Sets are paired only if they share one of their rarest members.  A passage that very many
     texts have in common, such as a footer, is rare in none of them, and pairs nobody.
+
+    All sets have their members in one order, so two sets share none that come before the first
+    one they share.  They are paired there, and only if enough members are left to link them;
+    further on, most pairs are known to have met.  Without that, many versions of one text would
+    meet at each passage they have in common.
     """
     sets = sets.join(_small(sets.groupBy("group").agg(F.count("*").alias("weight"))), "group")
     sets = stored(sets, "left-weighed")
@@ -210,20 +225,29 @@ def pairs_between_groups(
     for row in counted.groupBy("part").agg(F.sum("members").alias("members")).collect():
         counts[row["part"]] = row["members"]
     find = _rare_members(shingle_words, percent, sets.sparkSession.sparkContext.broadcast(counts))
-    keys = stored(held.mapInArrow(find, "member long, id long"), "rare-members")
-    keys = keys.join(_small(sets.select("id", "group", "weight")), "id")
+    keys = stored(held.mapInArrow(find, "member long, place int, id long"), "rare-members")
+    keys = keys.join(_small(sets.select("id", "n", "group", "weight")), "id")
     # The largest group that holds a member is the main one: its sets are not paired with each other.
     mixed = keys.groupBy("member").agg(
-        F.min("group").alias("low"), F.max("group").alias("high"), F.max(F.struct("weight", "group"))["group"].alias("main")
+        F.min("group").alias("low"),
+        F.max("group").alias("high"),
+        F.max(F.struct("weight", "group"))["group"].alias("main"),
+        F.min("n").alias("least"),
     )
-    mixed = stored(mixed.where("low != high").select("member", "main"), "mixed")
-    met = keys.select("member", "id").join(_small(mixed), "member").join(_small(sets.drop("weight")), "id")
-    met = stored(met.select("member", F.struct("id", "n", "bits").alias("x"), "group", "main"), "met")
+    mixed = stored(mixed.where("low != high").select("member", "main", "least"), "mixed")
+    met = keys.select("member", "place", "id", "n").join(_small(mixed), "member")
+    met = met.where(_enough_left(percent, "n", "place", "least"))
+    before = Window.partitionBy("id").orderBy("place").rowsBetween(-EARLIER_MEMBERS, -1)
+    met = met.select("member", "place", "id", "main", F.collect_list("member").over(before).alias("earlier"))
+    met = met.join(_small(sets.drop("weight")), "id")
+    met = stored(met.select("member", F.struct("id", "n", "bits", "place", "earlier").alias("x"), "group", "main"), "met")
     outside = met.where("group != main").select("member", F.col("x").alias("y"), F.col("group").alias("other"))
     return (
         met.join(outside, "member")
         .where("group = main or group < other")
+        .where(_enough_left(percent, "x.n", "x.place", "y.n") & _enough_left(percent, "y.n", "y.place", "x.n"))
         .where(_may_link(percent, "x", "y"))
+        .where(~F.arrays_overlap("x.earlier", "y.earlier"))
         .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
     )
 

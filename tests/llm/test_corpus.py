@@ -82,6 +82,49 @@ def test_a_shared_footer_pairs_no_one(spark):
     assert {r.doc_id: r.component_id for r in found} == {i: i % 400 for i in range(403)}
 
 
+def versions(rnd, edits):
+    """One text with as many words replaced as ``edits`` says of each version."""
+    base = [f"base{i}" for i in range(200)]
+    texts = []
+    for count in edits:
+        words = list(base)
+        for at in rnd.sample(range(200), count):
+            words[at] = f"new{rnd.randrange(10**9)}"
+        texts.append(" ".join(words))
+    return texts
+
+
+def open_sets(spark, texts):
+    """Texts of 197 shingles as sets in groups of their own, with parity bits that rule no pair out."""
+    held = spark.createDataFrame(list(enumerate(texts)), "id long, text string").repartition(3).cache()
+    same = F.array(*[F.lit(0).cast("long")] * PARITY_WORDS)
+    n = {i: len({tuple(t.split()[k : k + 4]) for k in range(197)}) for i, t in enumerate(texts)}
+    assert set(n.values()) == {197}
+    return held.select("id", F.lit(197).cast("long").alias("n"), same.alias("bits"), F.col("id").alias("group")), held
+
+
+def test_versions_of_one_text_are_paired_once_and_only_if_they_may_be_linked(spark):
+    texts = versions(random.Random(8), [12] * 80)
+    texts += [t.replace(t.split()[50], f"changed{i}") for i, t in enumerate(texts[:3])]
+    sets, held = open_sets(spark, texts)
+    pairs = pairs_between_groups(sets, held, 4, 85, lambda df, name: df.cache())
+    assert sorted(tuple(r) for r in pairs.collect()) == [(0, 80), (1, 81), (2, 82)]
+
+
+def test_no_link_between_versions_of_one_text_is_lost(spark):
+    rnd = random.Random(9)
+    texts = versions(rnd, [rnd.randrange(9) for _ in range(80)])
+    sets, held = open_sets(spark, texts)
+    runs = [{tuple(t.split()[k : k + 4]) for k in range(197)} for t in texts]
+    links = {
+        (a, b) for a, b in itertools.combinations(range(80), 2)
+        if 100 * len(runs[a] & runs[b]) >= 85 * len(runs[a] | runs[b])
+    }
+    assert 500 < len(links) < 3000
+    pairs = pairs_between_groups(sets, held, 4, 85, lambda df, name: df.cache())
+    assert links <= {tuple(r) for r in pairs.collect()}
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i + 1, i) for i in range(20)] + [(100, x) for x in range(101, 120)] + [(7, 7), (None, 5)]
     found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
